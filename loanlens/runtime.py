@@ -68,3 +68,16 @@ def collect_bounded(df: DataFrame, max_rows: int) -> list:
     if len(rows) > max_rows:
         raise RuntimeError(f"refusing to collect more than {max_rows} rows to the driver")
     return rows
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Pickle the named module's functions by value into Python tasks.
+
+    Kernels run by ``applyInPandas`` / ``mapInPandas`` then work on executors where
+    this package is not installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

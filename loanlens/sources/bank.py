@@ -94,12 +94,19 @@ class BankTables:
         self.spark = spark
         self.data_dir = data_dir
         self._cache: dict[str, DataFrame] = {}
+        self._memo: dict[str, object] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
 
+    def memo(self, key: str, build):
+        """Build a derived result once per instance (for jobs that reuse a stage)."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
+
 
 def load_bank_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all ten tables, register each as a temporary view, and report on them.
