@@ -23,11 +23,14 @@ def class_sizes(df: DataFrame, label: str) -> dict:
 
 
 def holdout_split(df: DataFrame, id_col: str, test_size: float = 0.25, seed: int = 42,
-                  part_col: str = "part") -> DataFrame:
-    """Mark exactly ``ceil(test_size * n)`` rows 'holdout' and the rest 'train'."""
+                  part_col: str = "part", tag: str = "holdout") -> DataFrame:
+    """Mark exactly ``ceil(test_size * n)`` rows 'holdout' and the rest 'train'.
+
+    ``tag`` keeps draws for different purposes independent under one seed.
+    """
     n = df.count()
     k = math.ceil(test_size * n)
-    x = df.withColumn("_u", uniform_draw(seed, "holdout", id_col))
+    x = df.withColumn("_u", uniform_draw(seed, tag, id_col))
     r = ranked(x, ["_u", id_col])
     return r.select(
         *df.columns, F.when(F.col("_rank") < k, "holdout").otherwise("train").alias(part_col)
