@@ -35,11 +35,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def stable_work_dir(spark: SparkSession, name: str) -> str:
-    """A folder under the work root that is the same on every run with the same name.
+    """A folder that is the same on every run and session with the same name.
 
     Used for logs that a restarted job must find again (search logs, stream state).
+    Spark puts each session's checkpoints in a fresh sub-folder of the configured
+    folder, so this is placed beside those sub-folders, in the configured folder.
     """
-    return f"{work_root(spark)}/loanlens/{name}"
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        root = configured.rstrip("/")
+    else:
+        root = work_root(spark).rsplit("/", 1)[0]
+    return f"{root}/loanlens-state/{name}"
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
