@@ -72,9 +72,14 @@ def clean_district_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ transactions
 
 def distinct_transactions(trans: DataFrame, cols: list[str]) -> DataFrame:
-    """One row per ``trans_id`` (repeated deliveries are identical copies)."""
+    """One row per ``trans_id``.
+
+    Repeated deliveries are identical in every column, so a hash ``distinct`` over
+    the needed columns removes them; unlike keeping the first row per id, it stays a
+    hash aggregation and never sorts the transaction table.
+    """
     keep = ["trans_id"] + [c for c in cols if c != "trans_id"]
-    return trans.select(*keep).dropDuplicates(["trans_id"])
+    return trans.select(*keep).distinct()
 
 
 def account_transaction_features(trans: DataFrame) -> DataFrame:
@@ -158,9 +163,17 @@ def account_district_features(disp: DataFrame, client: DataFrame, district: Data
     """
     x = _client_districts(disp, client, district, "left")
     known = F.col("code").isNotNull()
+    # minimum region text taken over its rank in binary text order, so the
+    # aggregation stays hash-based (names outside the list fail in region_code)
+    by_text = sorted((name for name, _ in REGION_CODES), key=lambda n: n.encode("utf-8"))
+    text_rank = F.create_map(*[x_ for i, n in enumerate(by_text) for x_ in (F.lit(n), F.lit(i))])
+    rank_text = F.create_map(*[x_ for i, n in enumerate(by_text) for x_ in (F.lit(i), F.lit(n))])
+    region_rank = F.when(F.col("region").isNull(), F.lit(None).cast("int")).otherwise(
+        F.coalesce(F.try_element_at(text_rank, F.col("region")), F.lit(len(by_text)))
+    )
     agg = x.groupBy("account_id").agg(
         F.min("urban_ratio").alias("urban_ratio"),
-        F.min("region").alias("_region"),
+        F.min(region_rank).alias("_region_rank"),
         F.min("inhabitants").alias("inhabitants"),
         F.min("n_cities").alias("n_cities"),
         F.min("avg_salary").alias("avg_salary"),
@@ -171,6 +184,11 @@ def account_district_features(disp: DataFrame, client: DataFrame, district: Data
         F.min(F.when(known, F.coalesce("crimes_96", F.lit(0)))).alias("_crimes_96"),
         F.max("inhabitants").alias("_max_inh"),
     )
+    agg = agg.withColumn(
+        "_region",
+        F.when(F.col("_region_rank") < F.lit(len(by_text)), F.try_element_at(rank_text, F.col("_region_rank")))
+        .when(F.col("_region_rank").isNotNull(), F.lit("(a region outside the known list)")),
+    )
     return agg.select(
         "account_id",
         *[
