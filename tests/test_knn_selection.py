@@ -98,3 +98,17 @@ def test_forward_selection_rows(spark, sf001):
     rows = S.forward_feature_selection_job(spark, sf001).collect()
     assert all(r["p_value"] < 0.05 for r in rows)
     assert [r["step"] for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_approx_knn_agrees_with_exact(spark, sf001):
+    from loanlens.operators.neighbours import approx_knn
+
+    tables = BankTables(spark, sf001)
+    train, hold, _ = N.scaled_parts(spark, tables)
+    exact = knn(hold, train, 5, id_col="loan_id").collect()
+    approx = approx_knn(hold, train, 5, id_col="loan_id").collect()
+    fifth = {r["query_id"]: r["distance"] for r in exact if r["rank"] == 5}
+    assert all(r["distance"] <= 1.5 * fifth[r["query_id"]] + 1e-12 for r in approx)
+    pe = {r["loan_id"]: r["predicted"] for r in N.knn_holdout_predictions_job(spark, sf001).collect()}
+    pa = {r["loan_id"]: r["predicted"] for r in N.approx_knn_predictions_job(spark, sf001).collect()}
+    assert sum(pe[k] == pa.get(k) for k in pe) >= 0.95 * len(pe)
