@@ -11,6 +11,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanlens.functions.scalar import uniform_draw, uniform_draw_sql
 from loanlens.operators.metrics import roc_auc, roc_curve
@@ -24,7 +25,7 @@ from loanlens.operators.sampling import (
     undersample_to_ratio,
     upsample_minority,
 )
-from loanlens.operators.scaling import apply_standard_scaler, fit_standard_scaler, ordinal_encode
+from loanlens.operators.scaling import apply_standard_scaler, fit_standard_scaler
 from loanlens.plans.features import (
     CLEAN_DISTRICT_SQL,
     DEVELOPMENT_LOAN_FEATURES_SQL,
@@ -303,10 +304,29 @@ def loan_encoded_profile(tables: BankTables) -> DataFrame:
     x = disp.join(client, "client_id", "left").join(account, "account_id", "left")
     x = x.join(d, x["_cd"] == d["code"], "left").join(loan, "account_id")
     joined = x.select("loan_id", "status", *ENCODED_COLUMNS)
-    encoded = ordinal_encode(joined, "loan_id", ENCODED_COLUMNS)
-    return encoded.groupBy("loan_id").agg(
-        *[F.avg(c).alias(c) for c in ENCODED_COLUMNS], F.first("status").cast("int").alias("status")
-    )
+    text_cols = [c for c in ENCODED_COLUMNS if isinstance(joined.schema[c].dataType, T.StringType)]
+    num_cols = [c for c in ENCODED_COLUMNS if c not in text_cols]
+
+    def long(cols, cast):
+        pairs = F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast(cast).alias("value")) for c in cols])
+        return joined.select("loan_id", F.explode(pairs).alias("p")).select("loan_id", "p.col", "p.value").filter(
+            F.col("value").isNotNull()
+        )
+
+    encoded = None
+    for cols, cast in ((num_cols, "double"), (text_cols, "string")):
+        if not cols:
+            continue
+        values = long(cols, cast)
+        # one distributed ranking per value type covers all of its columns
+        codes = ranked(values.select("col", "value").distinct(), ["value"], partition_by=["col"])
+        part = values.join(codes.select("col", "value", F.col("_rank").cast("double").alias("code")), ["col", "value"])
+        part = part.select("loan_id", "col", "code")
+        encoded = part if encoded is None else encoded.unionByName(part)
+    wide = encoded.groupBy("loan_id").pivot("col", ENCODED_COLUMNS).agg(F.avg("code"))
+    status = loan.select("loan_id", F.col("status").cast("int"))
+    # loan amount, duration and payments are never NULL, so every joined loan has codes
+    return status.join(wide, "loan_id").select("loan_id", *ENCODED_COLUMNS, "status")
 
 
 def loan_encoded_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
