@@ -112,3 +112,19 @@ def test_approx_knn_agrees_with_exact(spark, sf001):
     pe = {r["loan_id"]: r["predicted"] for r in N.knn_holdout_predictions_job(spark, sf001).collect()}
     pa = {r["loan_id"]: r["predicted"] for r in N.approx_knn_predictions_job(spark, sf001).collect()}
     assert sum(pe[k] == pa.get(k) for k in pe) >= 0.95 * len(pe)
+
+
+def test_ols_standard_errors_match_scaled_numpy(spark, sf001):
+    train = training_rows(spark, BankTables(spark, sf001))
+    got = {r[0]: r for r in ols_table(train, FEATURES, "status")}
+    pdf = train.select(*FEATURES, "status").toPandas().dropna()
+    kept = [c for c in FEATURES if got[c][1] is not None]
+    x = np.column_stack([pdf[c].to_numpy(float) for c in kept])
+    mu, sd = x.mean(0), x.std(0)
+    z = np.column_stack([np.ones(len(pdf)), (x - mu) / sd])  # scaled for a well-conditioned solve
+    y = pdf["status"].to_numpy(float)
+    b, *_ = np.linalg.lstsq(z, y, rcond=None)
+    r = y - z @ b
+    se = np.sqrt(np.diag((r @ r / (len(y) - z.shape[1])) * np.linalg.inv(z.T @ z)))[1:] / sd
+    for i, c in enumerate(kept):
+        assert got[c][2] == pytest.approx(se[i], rel=1e-6)
