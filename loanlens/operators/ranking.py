@@ -33,12 +33,17 @@ def ranked(
     group in ``order``, and ``cum_<c>`` running sums (inclusive) of each ``sums`` column.
 
     ``order`` should be a total order (end it with a unique id) for repeatable ranks.
-    Group keys must not be NULL.
+    Group keys must not be NULL. Blocks hold about a million rows each unless
+    ``n_blocks`` is given.
     """
     spark = df.sparkSession
     parts = list(partition_by)
     order_cols = _cols(order)
-    n = n_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n_blocks is None:
+        # about a million rows per range block, never more blocks than shuffle partitions
+        rows = df.count()
+        n_blocks = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // 1_000_000)))
+    n = n_blocks
     staged = (
         df.repartitionByRange(n, *_cols(parts), *order_cols)
         .withColumn("_blk", F.spark_partition_id())
