@@ -99,8 +99,11 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
     targets = _targets(df, cols, probs).withColumns(
         {"lo": F.floor("pos").cast("long"), "hi": F.ceil("pos").cast("long")}
     )
-    long = to_long(df, cols).filter(F.col("value").isNotNull())
-    r = ranked(long, ["value"], partition_by=["feature"])
+    # a row number breaks ties, so a value repeated in a third of the rows can still be
+    # split across range blocks instead of landing in one task
+    numbered = df.select(*cols).withColumn("_row", F.monotonically_increasing_id())
+    long = to_long(numbered, cols, id_cols=["_row"]).filter(F.col("value").isNotNull())
+    r = ranked(long, ["value", "_row"], partition_by=["feature"])
     needed = (
         targets.select("feature", F.col("lo").alias("_rank"))
         .unionByName(targets.select("feature", F.col("hi").alias("_rank")))
