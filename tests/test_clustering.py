@@ -85,3 +85,15 @@ def test_stream_and_merge_match_sql(spark, sf001, duck001):
                        S.STREAM_ACCOUNT_TRANSACTION_FEATURES_SQL, ["account_id"], rel=1e-9)
     assert_matches_sql(S.merge_account_transaction_features_job(spark, sf001), duck001,
                        S.MERGE_ACCOUNT_TRANSACTION_FEATURES_SQL, ["account_id"], rel=1e-9)
+
+
+@pytest.mark.parametrize(
+    "job,sql,key",
+    [
+        (P.pairwise_similarity_job, P.PAIRWISE_SIMILARITY_SQL, ["loan_id_a", "loan_id_b"]),
+        (P.radius_neighbours_job, P.RADIUS_NEIGHBOURS_SQL, ["loan_id_a", "loan_id_b"]),
+    ],
+)
+def test_pair_jobs_match_sql(spark, sf001, duck001, odd, duck_odd, job, sql, key):
+    assert_matches_sql(job(spark, sf001), duck001, sql, key, rel=1e-7)
+    assert_matches_sql(job(spark, odd), duck_odd, sql, key, rel=1e-7)
