@@ -121,12 +121,11 @@ def load_bank_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         df = bind_columns(raw, cols, name)
         df.createOrReplaceTempView(name)
         key = cols[0][0]
-        checks = [F.count(F.col(c)).alias(f"_chk_{c}") for c in needs_cast(raw, name)]
-        agg = df.agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct(F.col(key)).alias("distinct_keys"),
-            *checks,
-        )
+        # counting each cast column makes every value pass its checked cast; greatest()
+        # keeps the check in the plan while the row count stays count(1)
+        casts = [F.count(F.col(c)) for c in needs_cast(raw, name)]
+        row_count = F.greatest(F.count(F.lit(1)), *casts) if casts else F.count(F.lit(1))
+        agg = df.agg(row_count.alias("row_count"), F.count_distinct(F.col(key)).alias("distinct_keys"))
         reports.append(agg.select(F.lit(name).alias("table_name"), "row_count", "distinct_keys"))
     out = reports[0]
     for r in reports[1:]:
