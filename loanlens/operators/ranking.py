@@ -33,19 +33,17 @@ def ranked(
     group in ``order``, and ``cum_<c>`` running sums (inclusive) of each ``sums`` column.
 
     ``order`` should be a total order (end it with a unique id) for repeatable ranks.
-    Group keys must not be NULL. Blocks hold about a million rows each unless
+    Group keys must not be NULL. Adaptive execution sizes the blocks unless
     ``n_blocks`` is given.
     """
-    spark = df.sparkSession
     parts = list(partition_by)
     order_cols = _cols(order)
-    if n_blocks is None:
-        # about a million rows per range block, never more blocks than shuffle partitions
-        rows = df.count()
-        n_blocks = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // 1_000_000)))
-    n = n_blocks
+    # without an explicit count, adaptive execution sizes the range blocks; merging
+    # neighbouring ranges keeps the blocks in order, which is all the offsets need
+    keys = [*_cols(parts), *order_cols]
+    spread = df.repartitionByRange(n_blocks, *keys) if n_blocks else df.repartitionByRange(*keys)
     staged = (
-        df.repartitionByRange(n, *_cols(parts), *order_cols)
+        spread
         .withColumn("_blk", F.spark_partition_id())
         .checkpoint(eager=True)
     )
