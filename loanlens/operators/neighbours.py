@@ -82,14 +82,16 @@ def knn(
     vec_col: str = "features",
     exclude_self: bool = False,
     block_rows: int = 4096,
+    sizes: tuple[int, int] | None = None,
 ) -> DataFrame:
     """The ``k`` nearest reference rows of every query row by Euclidean distance.
 
     Inputs carry a long id and an ``array<double>`` vector. Ties go to the smaller
     reference id. ``exclude_self`` drops a reference row whose id equals the query's.
-    Returns (query_id, neighbour_id, distance, rank) with rank 1..k.
+    Returns (query_id, neighbour_id, distance, rank) with rank 1..k. ``sizes``
+    (query rows, reference rows) skips counting when the caller knows them.
     """
-    nq, nr = query.count(), reference.count()
+    nq, nr = sizes if sizes is not None else (query.count(), reference.count())
     qb = max(1, math.ceil(nq / block_rows))
     rb = max(1, math.ceil(nr / block_rows))
     q = query.select(F.col(id_col).cast("long").alias("qid"), F.col(vec_col).alias("qv")).select(
