@@ -424,3 +424,27 @@ WITH s AS ({_BAL}),
      t AS (SELECT count(*) FILTER (WHERE status = 1) AS P, count(*) FILTER (WHERE status = -1) AS N FROM s)
 SELECT CASE WHEN P > 0 AND N > 0 THEN wins / (P * N) END AS roc_auc FROM w, t
 """
+
+_TRAIN = f"SELECT loan_id, status FROM ({SPLIT_FEATURES_SQL}) WHERE part = 'train'"
+
+DOWNSAMPLE_MAJORITY_SQL = f"""
+WITH t AS ({_TRAIN}),
+     n AS (SELECT count(*) FILTER (WHERE status = 1) AS n1, count(*) FILTER (WHERE status = -1) AS n0 FROM t),
+     maj AS (SELECT loan_id, status,
+                    row_number() OVER (ORDER BY {uniform_draw_sql(SEED, 'downsample', 'loan_id')}, loan_id) AS rn
+             FROM t WHERE status = 1)
+SELECT loan_id, status FROM t WHERE status = -1
+UNION ALL
+SELECT loan_id, status FROM maj, n WHERE rn <= least(n0, n1)
+"""
+
+UPSAMPLE_MINORITY_SQL = f"""
+WITH t AS ({_TRAIN}),
+     n AS (SELECT count(*) FILTER (WHERE status = 1) AS n1, count(*) FILTER (WHERE status = -1) AS n0 FROM t),
+     mi AS (SELECT loan_id, status, row_number() OVER (ORDER BY loan_id) - 1 AS idx FROM t WHERE status = -1),
+     d AS (SELECT draw, CAST(floor({uniform_draw_sql(SEED, 'upsample', 'draw')} * n0) AS BIGINT) AS idx
+           FROM (SELECT unnest(range(1, n1 + 1)) AS draw, n0 FROM n WHERE n0 > 0))
+SELECT loan_id, status, CAST(0 AS BIGINT) AS draw FROM t WHERE status = 1
+UNION ALL
+SELECT mi.loan_id, mi.status, CAST(d.draw AS BIGINT) AS draw FROM d JOIN mi ON d.idx = mi.idx
+"""

@@ -14,6 +14,8 @@ from tests.oracle import assert_matches_sql
     "job,sql,key",
     [
         (T.holdout_split_job, T.HOLDOUT_SPLIT_SQL, ["loan_id"]),
+        (T.downsample_majority_job, T.DOWNSAMPLE_MAJORITY_SQL, ["loan_id"]),
+        (T.upsample_minority_job, T.UPSAMPLE_MINORITY_SQL, ["draw", "loan_id"]),
         (T.standardized_features_job, T.STANDARDIZED_FEATURES_SQL, ["loan_id"]),
         (T.feature_quantiles_job, T.FEATURE_QUANTILES_SQL, ["feature", "p"]),
         (T.trim_feature_outliers_job, T.TRIM_FEATURE_OUTLIERS_SQL, ["loan_id"]),
