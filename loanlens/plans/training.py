@@ -448,3 +448,17 @@ SELECT loan_id, status, CAST(0 AS BIGINT) AS draw FROM t WHERE status = 1
 UNION ALL
 SELECT mi.loan_id, mi.status, CAST(d.draw AS BIGINT) AS draw FROM d JOIN mi ON d.idx = mi.idx
 """
+
+CLASS_COUNTS_SQL = f"""
+WITH t AS ({_TRAIN}),
+     n AS (SELECT count(*) FILTER (WHERE status = 1) AS n, count(*) FILTER (WHERE status = -1) AS m FROM t),
+     s AS (SELECT n, m, CASE WHEN m >= 2 AND trunc({SMOTE_RATIO} * n - m) >= 1
+                             THEN CAST(trunc({SMOTE_RATIO} * n - m) AS BIGINT) ELSE 0 END AS s FROM n),
+     c AS (SELECT 'train' AS stage, 1 AS status, n AS n_rows FROM s
+           UNION ALL SELECT 'train', -1, m FROM s
+           UNION ALL SELECT 'after_smote', 1, n FROM s
+           UNION ALL SELECT 'after_smote', -1, m + s FROM s
+           UNION ALL SELECT 'rebalanced', 1, least(n, CAST(trunc((m + s) / {UNDERSAMPLE_RATIO}) AS BIGINT)) FROM s
+           UNION ALL SELECT 'rebalanced', -1, m + s FROM s)
+SELECT stage, CAST(status AS INTEGER) AS status, CAST(n_rows AS BIGINT) AS n_rows FROM c WHERE n_rows > 0
+"""
