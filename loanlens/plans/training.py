@@ -462,3 +462,27 @@ WITH t AS ({_TRAIN}),
            UNION ALL SELECT 'rebalanced', -1, m + s FROM s)
 SELECT stage, CAST(status AS INTEGER) AS status, CAST(n_rows AS BIGINT) AS n_rows FROM c WHERE n_rows > 0
 """
+
+_D2 = " + ".join(f"(a.{c} - b.{c}) * (a.{c} - b.{c})" for c in FEATURES)
+_SYN = ", ".join(f"x.{c} + d.u * (z.{c} - x.{c})" for c in FEATURES)
+
+SMOTE_ROWS_SQL = f"""
+WITH t AS (SELECT * FROM ({SPLIT_FEATURES_SQL}) WHERE part = 'train'),
+     nm AS (SELECT count(*) FILTER (WHERE status = 1) AS n, count(*) FILTER (WHERE status = -1) AS m FROM t),
+     p AS (SELECT CASE WHEN m >= 2 AND trunc({SMOTE_RATIO} * n - m) >= 1
+                       THEN CAST(trunc({SMOTE_RATIO} * n - m) AS BIGINT) ELSE 0 END AS s,
+                  m, least({SMOTE_NEIGHBOURS}, m - 1) AS k FROM nm),
+     mi AS (SELECT *, row_number() OVER (ORDER BY loan_id) - 1 AS idx FROM t WHERE status = -1),
+     nb AS (SELECT a.loan_id AS base_id, b.loan_id AS nid,
+                   row_number() OVER (PARTITION BY a.loan_id ORDER BY {_D2}, b.loan_id) AS rnk
+            FROM mi a JOIN mi b ON a.loan_id <> b.loan_id),
+     d AS (SELECT -j AS syn_id,
+                  CAST(floor({uniform_draw_sql(SEED, 'smote-base', 'j')} * m) AS BIGINT) AS idx,
+                  CAST(floor({uniform_draw_sql(SEED, 'smote-neighbour', 'j')} * k) AS BIGINT) + 1 AS rnk,
+                  {uniform_draw_sql(SEED, 'smote-gap', 'j')} AS u
+           FROM (SELECT unnest(range(1, s + 1)) AS j, m, k FROM p WHERE s > 0))
+SELECT d.syn_id, x.loan_id AS base_loan_id, z.loan_id AS neighbour_loan_id, d.u, [{_SYN}] AS features
+FROM d JOIN mi x ON d.idx = x.idx
+JOIN nb ON nb.base_id = x.loan_id AND nb.rnk = d.rnk
+JOIN mi z ON z.loan_id = nb.nid
+"""

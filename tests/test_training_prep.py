@@ -16,6 +16,7 @@ from tests.oracle import assert_matches_sql
         (T.holdout_split_job, T.HOLDOUT_SPLIT_SQL, ["loan_id"]),
         (T.downsample_majority_job, T.DOWNSAMPLE_MAJORITY_SQL, ["loan_id"]),
         (T.class_counts_job, T.CLASS_COUNTS_SQL, ["stage", "status"]),
+        (T.smote_rows_job, T.SMOTE_ROWS_SQL, ["syn_id"]),
         (T.upsample_minority_job, T.UPSAMPLE_MINORITY_SQL, ["draw", "loan_id"]),
         (T.standardized_features_job, T.STANDARDIZED_FEATURES_SQL, ["loan_id"]),
         (T.feature_quantiles_job, T.FEATURE_QUANTILES_SQL, ["feature", "p"]),
