@@ -486,3 +486,32 @@ FROM d JOIN mi x ON d.idx = x.idx
 JOIN nb ON nb.base_id = x.loan_id AND nb.rnk = d.rnk
 JOIN mi z ON z.loan_id = nb.nid
 """
+
+_AFTER_SMOTE = f"""
+SELECT loan_id AS row_id, status, [{', '.join(FEATURES)}] AS features
+FROM ({SPLIT_FEATURES_SQL}) WHERE part = 'train'
+UNION ALL
+SELECT syn_id AS row_id, -1 AS status, features FROM ({SMOTE_ROWS_SQL})
+"""
+
+_KEPT = f"""
+WITH r AS ({_AFTER_SMOTE}),
+     nm AS (SELECT count(*) FILTER (WHERE status = 1) AS n, count(*) FILTER (WHERE status = -1) AS m FROM r),
+     maj AS (SELECT row_id, status, features,
+                    row_number() OVER (ORDER BY {uniform_draw_sql(SEED, 'undersample', 'row_id')}, row_id) AS rn
+             FROM r WHERE status = 1)
+SELECT row_id, status, features FROM r WHERE status = -1
+UNION ALL
+SELECT row_id, status, features FROM maj, nm WHERE rn <= least(n, CAST(trunc(m / {UNDERSAMPLE_RATIO}) AS BIGINT))
+"""
+
+UNDERSAMPLE_TO_RATIO_SQL = f"SELECT row_id, CAST(status AS INTEGER) AS status FROM ({_KEPT})"
+REBALANCED_TRAINING_SET_SQL = f"SELECT row_id, CAST(status AS INTEGER) AS status, features FROM ({_KEPT})"
+
+STRATIFIED_FOLDS_SQL = " UNION ALL ".join(
+    f"""SELECT CAST({n} AS INTEGER) AS n_folds, row_id,
+       CAST((row_number() OVER (PARTITION BY status
+             ORDER BY {uniform_draw_sql(SEED, f'fold{n}', 'row_id')}, row_id) - 1) % {n} AS INTEGER) AS fold
+FROM ({_KEPT})"""
+    for n in (3, 5)
+)

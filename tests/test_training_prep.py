@@ -17,6 +17,9 @@ from tests.oracle import assert_matches_sql
         (T.downsample_majority_job, T.DOWNSAMPLE_MAJORITY_SQL, ["loan_id"]),
         (T.class_counts_job, T.CLASS_COUNTS_SQL, ["stage", "status"]),
         (T.smote_rows_job, T.SMOTE_ROWS_SQL, ["syn_id"]),
+        (T.undersample_to_ratio_job, T.UNDERSAMPLE_TO_RATIO_SQL, ["row_id"]),
+        (T.rebalanced_training_set_job, T.REBALANCED_TRAINING_SET_SQL, ["row_id"]),
+        (T.stratified_folds_job, T.STRATIFIED_FOLDS_SQL, ["n_folds", "row_id"]),
         (T.upsample_minority_job, T.UPSAMPLE_MINORITY_SQL, ["draw", "loan_id"]),
         (T.standardized_features_job, T.STANDARDIZED_FEATURES_SQL, ["loan_id"]),
         (T.feature_quantiles_job, T.FEATURE_QUANTILES_SQL, ["feature", "p"]),
