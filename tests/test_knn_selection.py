@@ -21,6 +21,7 @@ from tests.oracle import assert_matches_sql
         (N.score_loans_knn_job, N.SCORE_LOANS_KNN_SQL, ["Id"]),
         (N.holdout_confusion_matrix_job, N.HOLDOUT_CONFUSION_MATRIX_SQL, ["actual", "predicted"]),
         (N.holdout_classification_report_job, N.HOLDOUT_CLASSIFICATION_REPORT_SQL, ["label"]),
+        (N.knn_select_k_job, N.KNN_SELECT_K_SQL, ["k"]),
         (N.holdout_accuracy_job, N.HOLDOUT_ACCURACY_SQL, None),
         (N.holdout_label_auc_job, N.HOLDOUT_LABEL_AUC_SQL, None),
     ],
