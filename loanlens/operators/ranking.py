@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.runtime import checked_broadcast
+from loanlens.runtime import checked_broadcast, checkpointed
 
 
 def _cols(items) -> list[Column]:
@@ -42,11 +42,7 @@ def ranked(
     # neighbouring ranges keeps the blocks in order, which is all the offsets need
     keys = [*_cols(parts), *order_cols]
     spread = df.repartitionByRange(n_blocks, *keys) if n_blocks else df.repartitionByRange(*keys)
-    staged = (
-        spread
-        .withColumn("_blk", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    staged = checkpointed(spread.withColumn("_blk", F.spark_partition_id()))
     blocks = staged.groupBy("_blk", *parts).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sums]
     )

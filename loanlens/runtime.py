@@ -2,11 +2,14 @@
 
 Jobs write intermediate and final tables under the folder the cluster names in
 ``spark.checkpoint.dir``. That folder must be shared storage reachable by every
-executor; the library never invents one.
+executor. Only a session that runs on one machine gets a folder of its own when none is
+named.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,9 @@ def work_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir() or root
+    if not root and re.match(r"local(\[[^,]*\])?$", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loanlens-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -59,6 +65,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` as stored in the shared folder, without its lineage."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """Broadcast ``df`` only if it has at most ``max_rows`` rows.
 
