@@ -44,6 +44,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def lower_ascii(raw: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z in lower case."""
+    return _LOWER[raw]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in a row and the n + 1 offsets of the texts in them.
 
