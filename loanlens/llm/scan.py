@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 #: Texts are scanned in slices of about this many bytes, which bounds the scratch memory.
 SLICE_BYTES = 4_000_000
@@ -183,3 +184,13 @@ def per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum of ``values`` over the entries of each text; ``first`` as in :class:`Words`."""
     total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
     return total[first[1:]] - total[first[:-1]]
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """Sorted integers as their bytes by place, which compress well."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T), 1)
+
+
+def unsqueeze(content: bytes, kind: type) -> np.ndarray:
+    raw = np.frombuffer(zstandard.decompress(content), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()

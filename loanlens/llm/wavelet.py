@@ -14,19 +14,18 @@ and the planes, highest bit first, each in whole 64-bit blocks.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.packing import binary_column, row_slices
+from loanlens.llm.shared_files import put
 from loanlens.llm.word_ids import encoder
 from loanlens.llm.workers import ship_package
 from loanlens.runtime import new_work_dir, write_table
@@ -175,7 +174,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             matrix = WaveletMatrix.of(np.concatenate([x[1] for x in held]), bits)
             shard = Shard(part, before, pa.concat_arrays([x[0] for x in held]), counts, matrix)
             path = f"{folder}/part-{part:06d}-{number:06d}.wmx"
-            _put(path, shard.to_bytes())
+            put(path, shard.to_bytes())
             return pa.RecordBatch.from_pydict({"path": [path], "part": [part], "tokens": [matrix.size]})
 
         for batch in batches:
@@ -196,16 +195,6 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     return write_table(written, new_work_dir(docs.sparkSession, "token-shards"))
 
 
-def _put(path: str, content: bytes) -> None:
-    """Write a file under a name of its own, then give it its name at once."""
-    files, path = fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
-    files.create_dir(os.path.dirname(path), recursive=True)
-    own = f"{os.path.dirname(path)}/_writing-{uuid.uuid4().hex}"
-    with files.open_output_stream(own) as out:
-        out.write(content)
-    files.move(own, path)
-
-
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids) of every document in the shard files of ``folder``.
 
