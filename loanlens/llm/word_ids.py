@@ -24,7 +24,7 @@ from loanlens.llm.scan import NOT_SPACE, find_words, slices, span_hashes, text_b
 #: White space beyond ASCII, and what opens a special token.
 _WHOLE = "[\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]|<\\|"
 #: Distinct pieces kept in a worker; beyond, the store starts anew.
-MAX_PIECES = 3_000_000
+MAX_PIECES = 1_000_000
 
 #: Byte-level vocabularies write each byte as a visible character: printable Latin-1
 #: characters stand for themselves, the other bytes follow from U+0100 on.
