@@ -10,7 +10,8 @@ files pairs of frequent shingles instead. Extending the prefix by the number of
 which those shingles fall makes sure that two shared ones meet in a group, so only pairs
 inside a group are filed.
 
-Classes under one key are first compared with one of them. What that doesn't join is then
+Classes under one key are first compared with one of them, by small bit marks that rule out
+most pairs and then by the texts. What that doesn't join is then
 compared across the components found so far, so copies are never expanded into all pairs
 and no link between different components is missed.
 """
@@ -64,6 +65,25 @@ def set_key(shingles: np.ndarray) -> int:
     return int(total.view(np.int64)[0])
 
 
+def bit_marks(shingles: np.ndarray) -> bytes:
+    """Bits that the shingles' hashes set, at least four bits for each shingle."""
+    bits = np.zeros(max(64, 1 << (4 * len(shingles) - 1).bit_length()), np.uint8)
+    bits[(shingles >> np.uint64(8)) & np.uint64(len(bits) - 1)] = 1
+    return np.packbits(bits).tobytes()
+
+
+def may_link(n: int, m: int, a: bytes, b: bytes, percent: int) -> bool:
+    """Whether sets of ``n`` and ``m`` shingles with these marks could link.
+
+    Each bit that only one set has stands for a shingle that the other lacks.
+    """
+    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(v.reshape(-1, size), axis=0) for v in (x, y))
+    common = min(n - int(np.bitwise_count(x & ~y).sum()), m - int(np.bitwise_count(y & ~x).sum()))
+    return 100 * common >= percent * (n + m - common)
+
+
 def _need(n: int, percent: int) -> int:
     """Shingles that a set of n shares with any linked one, at least."""
     return -(-n * percent // 100)
@@ -208,6 +228,16 @@ def _shared_keys(texts: DataFrame, percent: int) -> DataFrame:
 def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Written pairs (a, b) of classes that truly reach the threshold."""
     spark = docs.sparkSession
+
+    def possible(n: pa.Array, m: pa.Array, a: pa.Array, b: pa.Array) -> pa.Array:
+        rows = zip(n.to_pylist(), m.to_pylist(), a.to_pylist(), b.to_pylist())
+        return pa.array([may_link(*row, percent) for row in rows], pa.bool_())
+
+    # marks are a small part of a text's size and settle most pairs
+    marked = (pairs.join(classes.select(F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("marks").alias("marks_a")), "a")
+              .join(classes.select(F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("marks").alias("marks_b")), "b"))
+    pairs = marked.where(F.arrow_udf(possible, "boolean")("n_a", "n_b", "marks_a", "marks_b")).select("a", "b")
+    pairs = write_table(pairs, new_work_dir(spark, "likely-pairs"))
     ends = pairs.select(F.col("a").alias("class")).unionByName(pairs.select(F.col("b").alias("class"))).distinct()
     wanted = checked_broadcast(classes.join(ends, "class").select("class", F.col("doc_id").alias("_id")), 2_000_000)
     texts = write_table(docs.join(wanted, docs["doc_id"] == F.col("_id")).select("class", "text").dropDuplicates(["class"]),
@@ -247,12 +277,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def digest(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts)
         return pa.StructArray.from_arrays(
-            [pa.array([len(x) for x in sets], pa.int64()), pa.array([set_key(x) if len(x) else None for x in sets], pa.int64())],
-            ["n", "class"])
+            [pa.array([len(x) for x in sets], pa.int64()), pa.array([set_key(x) if len(x) else None for x in sets], pa.int64()),
+             pa.array([bit_marks(x) if len(x) else None for x in sets], pa.binary())], ["n", "class", "marks"])
 
-    sets = docs.select("doc_id", F.arrow_udf(digest, "n long, class long")("text").alias("s")).select("doc_id", "s.*")
+    sets = docs.select("doc_id", F.arrow_udf(digest, "n long, class long, marks binary")("text").alias("s")).select("doc_id", "s.*")
     sets = write_table(sets, new_work_dir(spark, "shingle-sets"))
-    classes = write_table(sets.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id")),
+    classes = write_table(sets.where("class is not null").groupBy("class").agg(
+        F.min("doc_id").alias("doc_id"), F.any_value("n").alias("n"), F.any_value("marks").alias("marks")),
                           new_work_dir(spark, "classes"))
 
     lists = _shared_keys(docs.select("text"), percent)
