@@ -37,7 +37,7 @@ FREQUENT = 64
 #: ... as far as they are among so many most frequent ones, which bounds what workers hold.
 MAX_FREQUENT = 1 << 20
 #: Text whose keys one task brings together.
-PART_BYTES = 48_000_000
+PART_BYTES = 4HELD
 _SIZES = 4 / 3
 _A, _B, _C = np.random.default_rng(5).integers(0, 2**63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -145,7 +145,7 @@ def _frequent_shingles(texts: DataFrame) -> np.ndarray:
             for _, shingles in _classes(batch.column(0), seen):
                 held.append(shingles)
                 size += len(shingles)
-                if size > 8_000_000:
+                if size > HELD:
                     yield report()
                     held, size = [], 0
         if size:
@@ -189,7 +189,7 @@ def _shared_keys(texts: DataFrame, percent: int) -> DataFrame:
                 often = frequent[at] == shingles if len(frequent) else np.zeros(len(shingles), bool)
                 held.append((key, len(shingles), np.unique(keys_of(shingles, often, percent))))
                 size += len(held[-1][2])
-                if size > 8_000_000:
+                if size > HELD:
                     yield from blobs()
                     held, size = [], 0
         if held:
