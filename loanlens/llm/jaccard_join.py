@@ -37,7 +37,9 @@ FREQUENT = 64
 #: ... as far as they are among so many most frequent ones, which bounds what workers hold.
 MAX_FREQUENT = 1 << 20
 #: Text whose keys one task brings together.
-PART_BYTES = 4HELD
+PART_BYTES = 16_000_000
+#: Shingles or keys that a task holds before it passes them on.
+HELD = 2_000_000
 _SIZES = 4 / 3
 _A, _B, _C = np.random.default_rng(5).integers(0, 2**63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
