@@ -27,8 +27,14 @@ class Moments:
 
 
 def moments(df: DataFrame, cols: list[str]) -> Moments:
-    """Count, means and population covariances of ``cols`` over rows with no NULL in them."""
-    rows = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).na.drop()
+    """Count, means and population covariances of ``cols`` over rows with no NULL in them.
+
+    A column without any value can't cost the other columns their rows: it counts as constant.
+    """
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    held = rows.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+    filled = [c for i, c in enumerate(cols) if held[f"n{i}"]]
+    rows = rows.na.drop(subset=filled) if filled else rows.limit(0)
     aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
     for i, a in enumerate(cols):
         for j in range(i, len(cols)):

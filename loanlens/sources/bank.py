@@ -53,8 +53,11 @@ def table_schema(name: str) -> T.StructType:
 def _checked_cast(col: Column, name: str, target: T.DataType) -> Column:
     """Cast that fails the job on a value that does not fit, whatever the ANSI setting."""
     cast = col.try_cast(target)
+    misfit = cast.isNull()
+    if isinstance(target, T.IntegralType):  # a cast would cut a fraction off
+        misfit = misfit | (col.try_cast("double") != cast.cast("double"))
     return F.when(
-        col.isNotNull() & cast.isNull(),
+        col.isNotNull() & misfit,
         F.raise_error(F.concat(F.lit(f"column {name}: value does not fit {target.simpleString()}: "),
                                col.cast("string"))),
     ).otherwise(cast).cast(target)
