@@ -11,9 +11,10 @@ which those shingles fall makes sure that two shared ones meet in a group, so on
 inside a group are filed.
 
 Classes under one key are first compared with one of them, by small bit marks that rule out
-most pairs and then by the texts. What that doesn't join is then
-compared across the components found so far, so copies are never expanded into all pairs
-and no link between different components is missed.
+most pairs and then by the texts. What that doesn't join is then compared across the
+components found so far. Tasks do that on blocks of bit marks and pass on only the few pairs
+that the marks can't rule out, so a large group is never expanded into all its pairs and no
+link between different components is missed.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ MAX_FREQUENT = 1 << 20
 PART_BYTES = 16_000_000
 #: Shingles or keys that a task holds before it passes them on.
 HELD = 2_000_000
+#: Classes, and bytes of their marks, in one block of those under a key.
+BLOCK_CLASSES, BLOCK_BYTES = 1000, 8_000_000
 _SIZES = 4 / 3
 _A, _B, _C = np.random.default_rng(5).integers(0, 2**63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -86,6 +89,35 @@ def may_link(n: int, m: int, a: bytes, b: bytes, percent: int) -> bool:
     return 100 * common >= percent * (n + m - common)
 
 
+def likely_pairs(sizes: np.ndarray, marks: list[bytes], groups: np.ndarray, sides: np.ndarray | None,
+                 percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions (i, j) of sets in different groups that :func:`may_link` lets pass, each pair once.
+
+    With ``sides``, only sets on different sides are compared.
+    """
+    widths = np.array([len(m) for m in marks])
+    out = [np.zeros((2, 0), np.int64)]
+    for width in np.unique(widths):
+        left, right = np.flatnonzero(widths == width), np.flatnonzero(widths >= width)
+        bits = np.stack([np.bitwise_or.reduce(np.frombuffer(marks[k], np.uint64).reshape(-1, width // 8), axis=0)
+                         for k in right])
+        own = bits[np.searchsorted(right, left)]
+        step = max(1, 4_000_000 // bits.nbytes)
+        for at in range(0, len(left), step):
+            i, x = left[at : at + step, None], own[at : at + step, None]
+            wanted = (groups[i] != groups[right]) & ((widths[right] > width) | (right > i))
+            if sides is not None:
+                wanted &= sides[i] != sides[right]
+            if not wanted.any():
+                continue
+            n, m = sizes[i], sizes[right]
+            common = np.minimum(n - np.bitwise_count(x & ~bits).sum(axis=2, dtype=np.int64),
+                                m - np.bitwise_count(bits & ~x).sum(axis=2, dtype=np.int64))
+            a, b = np.nonzero(wanted & (100 * common >= percent * (n + m - common)))
+            out.append(np.stack([i[a, 0], right[b]]))
+    return tuple(np.concatenate(out, axis=1))
+
+
 def _need(n: int, percent: int) -> int:
     """Shingles that a set of n shares with any linked one, at least."""
     return -(-n * percent // 100)
@@ -227,9 +259,8 @@ def _shared_keys(texts: DataFrame, percent: int) -> DataFrame:
     return write_table(found, new_work_dir(spark, "shared-keys"))
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Written pairs (a, b) of classes that truly reach the threshold."""
-    spark = docs.sparkSession
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes that their marks can't rule out."""
 
     def possible(n: pa.Array, m: pa.Array, a: pa.Array, b: pa.Array) -> pa.Array:
         rows = zip(n.to_pylist(), m.to_pylist(), a.to_pylist(), b.to_pylist())
@@ -238,7 +269,55 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int)
     # marks are a small part of a text's size and settle most pairs
     marked = (pairs.join(classes.select(F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("marks").alias("marks_a")), "a")
               .join(classes.select(F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("marks").alias("marks_b")), "b"))
-    pairs = marked.where(F.arrow_udf(possible, "boolean")("n_a", "n_b", "marks_a", "marks_b")).select("a", "b")
+    return marked.where(F.arrow_udf(possible, "boolean")("n_a", "n_b", "marks_a", "marks_b")).select("a", "b")
+
+
+def _likely_across(member: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of classes in one list, but different components, that their marks can't rule out.
+
+    ``member`` has (list, class, n, component). A list is cut into blocks of bounded size, and
+    each two of its blocks are compared by themselves.
+    """
+    lists = member.groupBy("list").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"),
+        F.sum("n").alias("bytes")).where("low < high and size > 2")
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK_CLASSES, F.col("bytes") / BLOCK_BYTES))
+    marked = member.join(lists.select("list", blocks.alias("blocks")), "list").join(classes.select("class", "marks"), "class")
+    own = marked.withColumn("own", F.pmod(F.xxhash64("class"), "blocks"))
+    other = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cells = other.select("list", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                         "own", "class", "component", "n", "marks")
+
+    def pairs_of(cell: pa.RecordBatch) -> pa.RecordBatch:
+        _, low, high, own, name, component, n = (cell.column(k).to_numpy() for k in range(7))
+        i, j = likely_pairs(n, cell.column(7).to_pylist(), component, own if low[0] < high[0] else None, percent)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.minimum(name[i], name[j])), pa.array(np.maximum(name[i], name[j]))], ["a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        last = None
+        for batch in batches:
+            keys = np.stack([batch.column(k).to_numpy() for k in range(3)], axis=1)
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+            for a, b in zip(cuts, cuts[1:]):
+                if held and tuple(keys[a]) != last:
+                    if len(found := pairs_of(pa.concat_batches(held))):
+                        yield found
+                    held = []
+                if a < b:
+                    last = tuple(keys[a])
+                    held.append(batch.slice(a, b - a))
+        if held:
+            yield pairs_of(pa.concat_batches(held))
+
+    dealt = cells.repartition("list", "low", "high").sortWithinPartitions("list", "low", "high")
+    return dealt.mapInArrow(compare, "a long, b long").distinct()
+
+
+def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Written pairs (a, b) of classes that truly reach the threshold, by their texts."""
+    spark = docs.sparkSession
     pairs = write_table(pairs, new_work_dir(spark, "likely-pairs"))
     ends = pairs.select(F.col("a").alias("class")).unionByName(pairs.select(F.col("b").alias("class"))).distinct()
     wanted = checked_broadcast(classes.join(ends, "class").select("class", F.col("doc_id").alias("_id")), 2_000_000)
@@ -295,20 +374,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = write_table(first, new_work_dir(spark, "first-classes"))
     tried = lists.join(first, "list").where((F.col("class") != F.col("a")) & near).select("a", F.col("class").alias("b"))
     tried = write_table(tried.distinct(), new_work_dir(spark, "pairs"))
-    links = _linked(tried, classes, docs, percent)
+    links = _linked(_likely(tried, classes, percent), classes, docs, percent)
 
     joined = connected_components(links)
     member = lists.join(joined, lists["class"] == joined["node"], "left").select(
-        "list", "class", "n", F.coalesce("component", "class").alias("component"))
+        "list", "class", "n", F.coalesce("component", "class").alias("component")).distinct()
     member = write_table(member, new_work_dir(spark, "members"))
-    mixed = member.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                       F.count(F.lit(1)).alias("size")).where("low < high and size > 2")
-    member = write_table(member.join(mixed.select("list"), "list"), new_work_dir(spark, "mixed-members"))
-    other = member.select("list", F.col("class").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    across = (member.withColumnRenamed("class", "a").join(other, "list")
-              .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & near)
-              .select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
-    across = write_table(across, new_work_dir(spark, "pairs"))
+    across = _likely_across(member, classes, percent).join(tried, ["a", "b"], "left_anti")
     links = links.unionByName(_linked(across, classes, docs, percent))
 
     named = classes.join(connected_components(links), classes["class"] == F.col("node"), "left").select(

@@ -81,6 +81,7 @@ def test_benchmark_passages(spark, docs, none, texts):
 @pytest.mark.parametrize("frequent", [64, 1])
 def test_near_duplicates_equal_all_pairs(docs, none, texts, frequent, monkeypatch):
     monkeypatch.setattr(jaccard_join, "FREQUENT", frequent)
+    monkeypatch.setattr(jaccard_join, "BLOCK_CLASSES", frequent)
     sets = {}
     for k, text in texts.items():
         words = SPACED.findall((text or "").translate(LOWER))
@@ -97,6 +98,20 @@ def test_near_duplicates_equal_all_pairs(docs, none, texts, frequent, monkeypatc
         assert jaccard_join.near_duplicates(none).count() == 0
 
 
+def test_marks_in_blocks_pass_the_same_pairs_as_one_by_one():
+    draw = np.random.default_rng(8)
+    base = draw.integers(0, 2**63, 90, dtype=np.uint64)
+    sets = [np.union1d(draw.choice(base, n, replace=False), draw.integers(0, 2**63, 9, dtype=np.uint64))
+            for n in draw.integers(1, 90, 80)]
+    sizes, marks = np.array([len(x) for x in sets]), [jaccard_join.bit_marks(x) for x in sets]
+    groups, sides = draw.integers(0, 20, 80), draw.integers(0, 2, 80)
+    for side in (None, sides):
+        found = zip(*(x.tolist() for x in jaccard_join.likely_pairs(sizes, marks, groups, side, 75)))
+        want = [(i, j) for i in range(80) for j in range(i) if groups[i] != groups[j]
+                and (side is None or side[i] != side[j]) and jaccard_join.may_link(sizes[i], sizes[j], marks[i], marks[j], 75)]
+        assert want and sorted((max(p), min(p)) for p in found) == want
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, none):
     placed = sharding.balanced_shards(docs.select("doc_id", F.xxhash64("text").alias("same")), ["same"], shards=7).collect()
     by = defaultdict(list)
