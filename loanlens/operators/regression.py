@@ -12,10 +12,12 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEPENDENCE_TOL = 1e-10
+#: A variance below this share of the squared mean is what rounding leaves of a constant.
+ROUNDING_TOL = 1e-20
 
 
 @dataclass
@@ -50,53 +52,17 @@ def moments(df: DataFrame, cols: list[str]) -> Moments:
     return Moments(list(cols), int(r["n"]), mean, cov)
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny, eps = 1e-300, 3e-16
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
-def incomplete_beta(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
 def t_two_sided_p(t: float, dof: int) -> float:
-    """Two-sided p-value of Student's t with ``dof`` degrees of freedom."""
+    """Two-sided p-value of Student's t with ``dof`` degrees of freedom.
+
+    The distribution comes from the mathematics library that Spark ships.
+    """
     if dof <= 0 or t is None or math.isnan(t):
         return float("nan")
     if math.isinf(t):
         return 0.0
-    return incomplete_beta(dof / 2.0, 0.5, dof / (dof + t * t))
+    student = SparkSession.active()._jvm.org.apache.commons.math3.distribution.TDistribution(float(dof))
+    return 2 * student.cumulativeProbability(-abs(float(t)))
 
 
 def independent_subset(m: Moments, idx: list[int]) -> list[int]:
@@ -105,7 +71,7 @@ def independent_subset(m: Moments, idx: list[int]) -> list[int]:
     kept: list[int] = []
     for j in idx:
         vjj = m.cov[j, j]
-        if not vjj > 0 or vjj <= DEPENDENCE_TOL * max(1.0, m.mean[j] ** 2):
+        if not vjj > 0 or vjj <= ROUNDING_TOL * m.mean[j] ** 2:
             continue
         if kept:
             s = m.cov[np.ix_(kept, kept)]

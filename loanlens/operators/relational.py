@@ -1,127 +1,14 @@
-"""Projection, cleaning, join and group operators over plain DataFrames."""
+"""Aggregates of whole columns."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def select_columns(
-    df: DataFrame,
-    keep: Sequence[str] | None = None,
-    drop: Iterable[str] = (),
-    absent_as: Mapping[str, T.DataType] | None = None,
-) -> DataFrame:
-    """Keep ``keep`` in that order (all columns if None), then drop ``drop``.
-
-    Columns listed in ``absent_as`` that the frame lacks are added as typed NULLs.
-    """
-    absent_as = dict(absent_as or {})
-    cols = list(keep) if keep is not None else df.columns
-    exprs = []
-    for c in cols:
-        if c in df.columns:
-            exprs.append(F.col(c))
-        elif c in absent_as:
-            exprs.append(F.lit(None).cast(absent_as[c]).alias(c))
-        else:
-            raise ValueError(f"no column {c}")
-    out = df.select(*exprs)
-    return out.drop(*drop) if drop else out
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def filter_rows(df: DataFrame, column: str, value, keep_equal: bool = True) -> DataFrame:
-    """Rows equal to ``value`` or, with ``keep_equal=False``, all others, NULLs included."""
-    eq = F.col(column).eqNullSafe(F.lit(value))
-    return df.filter(eq if keep_equal else ~eq)
-
-
-def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    return df.na.drop(how="any", subset=list(subset) if subset else None)
-
-
-def sentinel_to_null(df: DataFrame, token: str = "?", cols: Sequence[str] | None = None) -> DataFrame:
-    """Whole-cell matches of ``token`` in string columns become NULL."""
-    strings = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
-    targets = set(cols) if cols is not None else strings
-    return df.select(
-        *[
-            F.nullif(F.col(c), F.lit(token)).alias(c) if c in targets and c in strings else F.col(c)
-            for c in df.columns
-        ]
-    )
-
-
-def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    return df.na.fill(dict(values))
 
 
 def column_means(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """Means of ``cols`` (NULLs skipped) in one aggregation; a model-sized result."""
     row = df.agg(*[F.avg(F.col(c)).alias(c) for c in cols]).collect()[0]
     return {c: row[c] for c in cols}
-
-
-def impute_mean(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:
-    """Replace NULLs by the column mean of ``fit_on`` (default: ``df`` itself).
-
-    A column with no value at all stays NULL. The means are one aggregation whose
-    result (one number per column) is applied as literals, so no join is needed.
-    """
-    means = column_means(fit_on if fit_on is not None else df, cols)
-    return df.select(
-        *[
-            F.coalesce(F.col(c), F.lit(means[c]).cast(df.schema[c].dataType)).alias(c)
-            if c in means and means[c] is not None
-            else F.col(c)
-            for c in df.columns
-        ]
-    )
-
-
-def left_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], suffix: str = "_right") -> DataFrame:
-    """Keep every left row; right columns that clash with left ones get ``suffix``."""
-    keys = [on] if isinstance(on, str) else list(on)
-    clashes = [c for c in right.columns if c in left.columns and c not in keys]
-    right = right.withColumnsRenamed({c: c + suffix for c in clashes})
-    return left.join(right, keys, "left")
-
-
-def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Inner join keeping one key column; right-side copies of left columns are dropped."""
-    keys = [on] if isinstance(on, str) else list(on)
-    clashes = [c for c in right.columns if c in left.columns and c not in keys]
-    return left.join(right.drop(*clashes), keys, "inner")
-
-
-def append_tables(*dfs: DataFrame) -> DataFrame:
-    """Union by column name that keeps repeated rows."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d)
-    return out
-
-
-def category_share(col: str, values: Sequence[str]) -> Column:
-    """Aggregate: share of rows whose value is exactly one of ``values``.
-
-    Rows with a NULL value count in the denominator only.
-    """
-    return F.count_if(F.col(col).isin(list(values))).cast("double") / F.count(F.lit(1))
-
-
-def group_min(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Minimum of each column per key, taken per column independently."""
-    return df.groupBy(*keys).agg(*[F.min(c).alias(c) for c in cols])
-
-
-def group_mean(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Mean of each column per key (NULLs skipped)."""
-    return df.groupBy(*keys).agg(*[F.avg(c).alias(c) for c in cols])

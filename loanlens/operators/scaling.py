@@ -1,4 +1,4 @@
-"""Standardisation fitted on one set of rows and applied to others, and rank encoding."""
+"""Standardisation fitted on one set of rows and applied to others."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.ranking import ranked
-
 
 def fit_standard_scaler(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float]]:
     """Mean and population deviation per column (NULLs skipped); a deviation of 0 is 1.
@@ -35,17 +33,3 @@ def apply_standard_scaler(df: DataFrame, stats: dict[str, tuple[float | None, fl
             for c in df.columns
         ]
     )
-
-
-def ordinal_encode(df: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame:
-    """Replace each value by its 0-based rank among the column's distinct non-NULL values.
-
-    Numbers rank in numeric order and text in binary order. Each column's distinct
-    values are ranked with the distributed :func:`ranked`, then joined back.
-    """
-    out = df
-    for c in cols:
-        distinct = df.select(F.col(c).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-        codes = ranked(distinct, ["_v"]).select("_v", F.col("_rank").cast("double").alias("_code"))
-        out = out.join(codes, out[c].eqNullSafe(codes["_v"]), "left").drop(c, "_v").withColumnRenamed("_code", c)
-    return out.select(*df.columns)

@@ -30,8 +30,11 @@ from loanlens.runtime import new_work_dir, stable_work_dir, write_table
 from loanlens.sources.bank import BankTables
 
 
-def model_inputs(spark: SparkSession, tables: BankTables, rebalance: bool = True) -> dict[str, DataFrame]:
-    """MLlib frames ``train``, ``holdout`` and ``score`` on the selected, scaled features."""
+def model_inputs(spark: SparkSession, tables: BankTables, rebalance: bool = True) -> dict:
+    """MLlib frames ``train`` and ``holdout`` on the selected, scaled features.
+
+    ``score`` makes the frame of the loans to be scored when called; ``names`` has the features.
+    """
     def build():
         names = selected_features(spark, tables)
         if rebalance:
@@ -51,7 +54,7 @@ def model_inputs(spark: SparkSession, tables: BankTables, rebalance: bool = True
         out = {
             "train": write_table(prep(train), new_work_dir(spark, "model_train")),
             "holdout": prep(holdout_rows(spark, tables)),
-            "score": prep(evaluation(spark, tables)),
+            "score": lambda: prep(evaluation(spark, tables)),
             "names": names,
         }
         return out

@@ -66,7 +66,7 @@ def test_select_k_marks_one_best(spark, sf001):
     assert best[0]["label_auc"] == top and best[0]["k"] == min(r["k"] for r in rows if r["label_auc"] == top)
 
 
-def test_student_t_p_values():
+def test_student_t_p_values(spark):
     assert t_two_sided_p(2.0, 10) == pytest.approx(0.07338803, rel=1e-6)
     assert t_two_sided_p(0.0, 5) == pytest.approx(1.0)
     assert t_two_sided_p(1.96, 100000) == pytest.approx(0.04999, rel=1e-3)
