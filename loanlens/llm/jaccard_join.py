@@ -41,7 +41,7 @@ MAX_FREQUENT = 1 << 20
 PART_BYTES = 16_000_000
 #: Shingles or keys that a task holds before it passes them on.
 HELD = 2_000_000
-#: Classes, and bytes of their marks, in one block of those under a key.
+#: Classes, and bytes of their marks, in one block of a group.
 BLOCK_CLASSES, BLOCK_BYTES = 1000, 8_000_000
 _SIZES = 4 / 3
 _A, _B, _C = np.random.default_rng(5).integers(0, 2**63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -273,19 +273,19 @@ def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 
 def _likely_across(member: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of classes in one list, but different components, that their marks can't rule out.
+    """Pairs (a, b) of classes in one group, but different components, that their marks can't rule out.
 
-    ``member`` has (list, class, n, component). A list is cut into blocks of bounded size, and
+    ``member`` has (group, class, n, component). A group is cut into blocks of bounded size, and
     each two of its blocks are compared by themselves.
     """
-    lists = member.groupBy("list").agg(
+    mixed = member.groupBy("group").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"),
         F.sum("n").alias("bytes")).where("low < high and size > 2")
     blocks = F.ceil(F.greatest(F.col("size") / BLOCK_CLASSES, F.col("bytes") / BLOCK_BYTES))
-    marked = member.join(lists.select("list", blocks.alias("blocks")), "list").join(classes.select("class", "marks"), "class")
+    marked = member.join(mixed.select("group", blocks.alias("blocks")), "group").join(classes.select("class", "marks"), "class")
     own = marked.withColumn("own", F.pmod(F.xxhash64("class"), "blocks"))
     other = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    cells = other.select("list", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+    cells = other.select("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                          "own", "class", "component", "n", "marks")
 
     def pairs_of(cell: pa.RecordBatch) -> pa.RecordBatch:
@@ -311,7 +311,7 @@ def _likely_across(member: DataFrame, classes: DataFrame, percent: int) -> DataF
         if held:
             yield pairs_of(pa.concat_batches(held))
 
-    dealt = cells.repartition("list", "low", "high").sortWithinPartitions("list", "low", "high")
+    dealt = cells.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high")
     return dealt.mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -372,13 +372,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = lists.groupBy("list").agg(F.min(F.struct("class", "n")).alias("f")).select(
         "list", F.col("f.class").alias("a"), F.col("f.n").alias("m"))
     first = write_table(first, new_work_dir(spark, "first-classes"))
-    tried = lists.join(first, "list").where((F.col("class") != F.col("a")) & near).select("a", F.col("class").alias("b"))
-    tried = write_table(tried.distinct(), new_work_dir(spark, "pairs"))
+    # near copies have many lists that differ little; those with the same first class become one group
+    groups = lists.join(first, "list").select("a", "m", "class", "n").distinct()
+    groups = write_table(groups, new_work_dir(spark, "groups"))
+    tried = groups.where((F.col("class") != F.col("a")) & near).select("a", F.col("class").alias("b"))
     links = _linked(_likely(tried, classes, percent), classes, docs, percent)
 
     joined = connected_components(links)
-    member = lists.join(joined, lists["class"] == joined["node"], "left").select(
-        "list", "class", "n", F.coalesce("component", "class").alias("component")).distinct()
+    member = groups.join(joined, groups["class"] == joined["node"], "left").select(
+        F.col("a").alias("group"), "class", "n", F.coalesce("component", "class").alias("component"))
     member = write_table(member, new_work_dir(spark, "members"))
     across = _likely_across(member, classes, percent).join(tried, ["a", "b"], "left_anti")
     links = links.unionByName(_linked(across, classes, docs, percent))
