@@ -12,7 +12,7 @@ from __future__ import annotations
 import gc
 import os
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from loanlens.llm.scan import NOT_SPACE, find_words, slices, span_hashes, text_b
 _WHOLE = "[\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]|<\\|"
 #: Distinct pieces kept in a worker; beyond, the store starts anew.
 MAX_PIECES = 1_000_000
+#: Pieces that go to the tokenizer together, which bounds the lists of ids it makes.
+LEARNED_AT_ONCE = 50_000
 
 #: Byte-level vocabularies write each byte as a visible character: printable Latin-1
 #: characters stand for themselves, the other bytes follow from U+0100 on.
@@ -49,7 +51,9 @@ class WordEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)  # sorted hashes of the pieces, far smaller than a dict
+        self.numbers = np.zeros(0, np.int64)  # number of the piece with each hash
+        self.count = 0
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)  # ends[k]: end of the ids of piece k - 1
         self.used = 0
@@ -87,13 +91,20 @@ class WordEncoder:
         distinct, sample, place = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > MAX_PIECES:
             self._clear()
-        numbers = np.fromiter(map(self.known.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
+        numbers = np.full(len(distinct), -1)
+        if len(self.known):
+            at = np.minimum(np.searchsorted(self.known, distinct), len(self.known) - 1)
+            numbers = np.where(self.known[at] == distinct, self.numbers[at], -1)
         fresh = np.flatnonzero(numbers < 0)
         if len(fresh):
-            at = sample[fresh]
             raw = data.tobytes()
-            new = [raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-            numbers[fresh] = self._learn(distinct[fresh].tolist(), new)
+            for k in range(0, len(fresh), LEARNED_AT_ONCE):
+                at = sample[fresh[k : k + LEARNED_AT_ONCE]]
+                numbers[fresh[k : k + LEARNED_AT_ONCE]] = self._learn(
+                    [raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+            behind = np.searchsorted(self.known, distinct[fresh])
+            self.known = np.insert(self.known, behind, distinct[fresh])
+            self.numbers = np.insert(self.numbers, behind, numbers[fresh])
         of_piece = numbers[place]
         begin = self.ends[of_piece]
         length = self.ends[of_piece + 1] - begin
@@ -124,7 +135,7 @@ class WordEncoder:
             signs = signs.translate(_BYTE_SIGNS)
         return [t.id for t in self._merge(signs)] + tail
 
-    def _learn(self, hashes: list[int], pieces: list[bytes]) -> np.ndarray:
+    def _learn(self, pieces: list[bytes]) -> np.ndarray:
         gc.disable()  # a million small lists would set it off again and again
         try:
             found = [self._plain(x) for x in pieces]
@@ -134,7 +145,7 @@ class WordEncoder:
         texts = [pieces[k].decode() for k in rest]
         for k, x in zip(rest, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             found[k] = x.ids
-        n, k = sum(map(len, found)), len(self.known)
+        n, k = sum(map(len, found)), self.count
         while len(self.ids) < self.used + n:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while len(self.ends) < k + len(found) + 1:
@@ -142,7 +153,7 @@ class WordEncoder:
         self.ids[self.used : self.used + n] = np.fromiter(chain.from_iterable(found), np.uint32, n)
         self.ends[k + 1 : k + 1 + len(found)] = self.used + np.cumsum([len(x) for x in found])
         self.used += n
-        self.known.update(zip(hashes, range(k, k + len(found))))
+        self.count += len(found)
         return np.arange(k, k + len(found))
 
 
