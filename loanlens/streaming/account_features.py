@@ -97,10 +97,13 @@ def current_table(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def stream_account_transaction_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep per-account features of the training transactions current as they stream in."""
-    source = data_dir.rstrip("/")
-    key = hashlib.md5(f"{source}/trans_train".encode()).hexdigest()[:16]
-    return stream_account_features(spark, source, stable_work_dir(spark, f"stream-account-features-{key}"),
-                                   file_glob="trans_train*.parquet")
+    folder = data_dir.rstrip("/")
+    table = f"{folder}/trans_train.parquet"
+    state = stable_work_dir(spark, f"stream-account-features-{hashlib.md5(table.encode()).hexdigest()[:16]}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return stream_account_features(spark, table, state)
+    return stream_account_features(spark, folder, state, file_glob="trans_train.parquet")  # streams read folders only
 
 
 # ------------------------------------------------------------------ batch upsert

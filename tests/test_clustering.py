@@ -19,6 +19,11 @@ def test_dbscan_law(spark):
     assert {got[i][0] for i in (0, 1, 2)} == {1} and {got[i][0] for i in (3, 4, 5)} == {4}
 
 
+def test_dbscan_follows_a_long_chain(spark):
+    got = C.dbscan(_pts(spark, range(300)), 1.0, 3, 1).collect()
+    assert {r["cluster"] for r in got} == {1} and sum(r["is_core"] for r in got) == 298
+
+
 def test_cluster_quality_laws(spark):
     pts = _pts(spark, [0, 2, 10, 14])
     asg = spark.createDataFrame([(0, 0), (1, 0), (2, 2), (3, 2)], "id long, cluster long")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanlens.plans.features import account_transaction_features
 from loanlens.sources.bank import read_table
-from loanlens.streaming.account_features import stream_account_features
+from loanlens.streaming.account_features import stream_account_features, stream_account_transaction_features_job
 
 
 def _rows(df):
@@ -43,3 +43,12 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, sf001):
                 assert g[c] is None
             else:
                 assert abs(g[c] - w[c]) <= 1e-9 * max(1.0, abs(w[c]))
+
+
+def test_stream_reads_a_table_of_part_files(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    trans = read_table(spark, sf0001, "trans_train")
+    trans.repartition(3).write.parquet(os.path.join(base, "trans_train.parquet"))
+    got = _rows(stream_account_transaction_features_job(spark, base))
+    want = _rows(account_transaction_features(trans))
+    assert {k: r["trans_count"] for k, r in got.items()} == {k: r["trans_count"] for k, r in want.items()}
