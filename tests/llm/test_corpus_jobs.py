@@ -1,5 +1,6 @@
 """Operators on texts against plain Python versions, over small rows made up for the tests."""
 
+import base64
 import math
 import os
 import random
@@ -180,6 +181,37 @@ def test_compression_bands_tell_prose_from_noise_and_repeats():
     assert measured[0]["ratio"] < 0.08 and measured[1]["ratio"] > 0.78
 
 
+# prose, base64 and stuttering text made up for the test
+PROSE = {
+    "en": "The ferry left the harbour shortly after dawn, and most of the passengers stayed below because of the wind. "
+          "Only an old carpenter sat on deck, mending a chair that nobody had asked for. He said that work kept his "
+          "hands warm, and that a chair is always needed somewhere. When the island came into sight he put his tools "
+          "away, folded his blanket and looked for his ticket in every pocket twice. A girl found it under the bench, "
+          "laughed, and got an apple for her trouble. By noon the rain had stopped, the market was full of people, and "
+          "the chair stood in front of the bakery with a small sign that offered it to anyone who felt tired.",
+    "de": "Die Bäckerin öffnete ihren Laden jeden Morgen um fünf, obwohl vor sechs selten jemand kam. Sie mochte die "
+          "ruhige Stunde, in der nur der Ofen knackte und draußen die ersten Vögel zu hören waren. Später holten die "
+          "Schüler ihre Brötchen, danach kamen Handwerker, Lehrer und zuletzt der Pfarrer, der immer sein Geld vergaß.",
+    "ru": "Старый смотритель маяка каждый вечер поднимался по узкой лестнице и зажигал лампу. Внизу шумело море, а в "
+          "деревне уже закрывали ставни. Он любил это время, потому что никто не задавал вопросов и можно было спокойно "
+          "пить чай, глядя на далёкие огни кораблей.",
+    "zh": "清晨 的 雾 还没有 散去, 渔夫 已经 把 小船 推进 了 河里。 他的 孙女 坐在 岸边 读书, 偶尔 抬头 看看 水面 上 的 白鹭。 "
+          "中午 他们 一起 回家, 奶奶 煮好 了 鱼汤 和 米饭, 邻居 也 带来 自己 种 的 青菜。",
+}
+
+
+def test_compression_decides_on_what_the_word_counts_let_pass(spark):
+    draw = random.Random(4)
+    words = PROSE["en"].split() + PROSE["de"].split()
+    good = [*PROSE.values(), *(PROSE["en"][:n] for n in (120, 160, 220, 320, 450))]
+    good += [" ".join(draw.choice(words) for _ in range(n)) for n in (250, 500, 3000)]
+    coded = [base64.encodebytes(draw.randbytes(n)).decode() for n in (700, 1500, 3000, 9000, 40_000)]
+    stutter = [" ".join(w for w in dict.fromkeys(words[:n]) for _ in range(5)) for n in (8, 12, 25, 60, 150)]
+    rows = [(k, t, t in good) for k, t in enumerate(good + coded + stutter)]
+    for r in compression_rules.judged(spark.createDataFrame(rows, "doc_id long, text string, good boolean")).collect():
+        assert not r.quality.base_failed and r.quality.kept == r.good, (len(r.text.encode()), r.text[:60], r.quality)
+
+
 def test_language_identification(spark, none):
     draw = random.Random(5)
     sounds = {"aa": ["sha", "tho", "ing", "wer"], "bb": ["ção", "lhe", "ñu", "que"]}
