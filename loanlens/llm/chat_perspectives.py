@@ -4,8 +4,9 @@ For every speaker the dialogue is written with that speaker as the assistant and
 others as users with their names. The spans that the model shall learn are the speaker's
 own turns; everything else is masked. System messages belong to every point of view.
 
-Long conversations are cut into parts of a fixed number of turns, so that a row stays
-bounded whatever the conversation's length; no turn is lost.
+Long conversations are cut into parts of a fixed number of turns, so that a row doesn't grow
+with the conversation. Each part is written for every speaker of the whole conversation, also
+for those who are silent in it, and begins with the system messages of the parts before it.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def _plain(text: Column) -> Column:
 
 def perspectives(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role",
                  text: str = "text", max_turns: int = MAX_TURNS) -> DataFrame:
-    """One row for each conversation part and participant: conv_id, part, speaker, text, learned.
+    """One row for each part and each participant of a conversation: conv_id, part, speaker, text, learned.
 
     ``learned`` lists the character spans (start, end) of the speaker's own turns with their
     end marks. Turns go by number, then role and text. A row delivered twice counts once; a
@@ -39,11 +40,20 @@ def perspectives(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
         F.coalesce(text, F.lit("")).alias("text")).where("conv_id is not null").distinct()
     order = ["turn", "role", F.xxhash64("text"), "text"]
     # ranks over all machines: a conversation of any length is spread before it is cut
-    placed = ranked(rows, order, partition_by=["conv_id"], rank_col="place")
-    parts = placed.groupBy("conv_id", F.floor(F.col("place") / max_turns).cast("long").alias("part")).agg(
+    placed = ranked(rows, order, partition_by=["conv_id"], rank_col="place").select(
+        "conv_id", F.floor(F.col("place") / max_turns).cast("long").alias("part"), "place", "role", "text")
+    # what other parts must know of: system messages from the next part on, and each speaker's name, at place -1
+    system = placed.where("role = 'system'").withColumn("part", F.col("part") + 1)
+    names = placed.where("role not in ('system', '')").select(
+        "conv_id", F.lit(0).cast("long").alias("part"), F.lit(-1).cast("long").alias("place"), "role", F.lit("").alias("text")).distinct()
+    cut = placed.groupBy("conv_id").agg(F.max("part").alias("last")).where("last > 0")
+    carried = system.unionByName(names).join(cut, "conv_id").where("part <= last").withColumn(
+        "part", F.explode(F.sequence("part", "last"))).drop("last")
+    parts = placed.unionByName(carried).groupBy("conv_id", "part").agg(
         F.array_sort(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
     speakers = F.array_except(F.array_distinct(F.col("turns.role")), F.array(F.lit("system"), F.lit("")))
-    views = parts.select("conv_id", "part", "turns", F.explode(speakers).alias("speaker"))
+    views = parts.select("conv_id", "part", F.filter("turns", lambda t: t["place"] >= 0).alias("turns"),
+                         F.explode(speakers).alias("speaker"))
 
     def written(t: Column) -> Column:
         mine = t["role"] == F.col("speaker")

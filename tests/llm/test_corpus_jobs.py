@@ -269,5 +269,11 @@ def test_every_speaker_gets_a_point_of_view(spark):
     assert bob.text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nHi < |im_end|><|im_end|>\n"
                         "<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>user name=ann\n<|im_end|>\n")
     assert [bob.text[s.start : s.end] for s in bob.learned] == ["Hello<|im_end|>"]
-    assert chat_perspectives.perspectives(df, max_turns=1).where("conv_id = 1").count() == 3
+    cut = {(r.part, r.speaker): r for r in chat_perspectives.perspectives(df, max_turns=1).where("conv_id = 1").collect()}
+    assert set(cut) == {(k, who) for k in range(4) for who in ("ann", "bob")}
+    system = "<|im_start|>system\nBe kind.<|im_end|>\n"
+    for who in ("ann", "bob"):
+        assert all(cut[k, who].text.startswith(system) for k in range(4))
+        assert system + "".join(cut[k, who].text.removeprefix(system) for k in range(4)) == got[1, who].text
+    assert [[r.text[s.start : s.end] for s in r.learned] for r in (cut[k, "bob"] for k in range(4))] == [[], [], ["Hello<|im_end|>"], []]
     assert chat_perspectives.perspectives(df.limit(0)).count() == 0
