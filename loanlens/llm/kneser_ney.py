@@ -1,23 +1,28 @@
-"""Score texts with an interpolated modified Kneser-Ney bigram model.
+"""Score texts with an interpolated modified Kneser-Ney model of word triples or pairs.
 
-Spark counts the words and word pairs of the training texts. Each machine adds up its own
+Spark counts the words, pairs and triples of the training texts. Each machine adds up its own
 texts first and sends sorted arrays of keys and counts, cut by ranges of keys. The merged
 arrays lie in the shared folder; workers map them into memory and look words up by binary
 search, so that the model may be larger than a worker's memory.
 
 A text's tokens are its words in lower case and one end. A pair's first part may be the
-start of a text. With c(uv) a pair's count, c(u) the count of u as a first part, N(v) the
-number of different first parts before v, and D discounts for counts of one, two, and three
-or more (estimated from the counts' own counts for each order):
+start of a text. With c(tuv) a triple's count, N(uv) the number of different first parts
+before the pair uv (its count for pairs at the start of a text), N(v) the same for a word, a
+dot for the sum over all words, and D discounts for counts of one, two, and three or more
+(estimated from the counts' own counts for each order):
 
-    p(v | u) = (c(uv) - D) / c(u) + (discounts taken from u) / c(u) * p(v)
-    p(v)     = (N(v) - D) / sum N + (discounts taken) / sum N / (words + 1)
+    p(v | tu) = (c(tuv) - D) / c(tu.) + (discounts taken from tu) / c(tu.) * p(v | u)
+    p(v | u)  = (N(uv) - D) / N(u.) + (discounts taken from u) / N(u.) * p(v)
+    p(v)      = (N(v) - D) / sum N + (discounts taken) / sum N / (words + 1)
+
+A model of order 2 ends at pairs, and takes their counts for N(uv). Triples are kept as the
+number of their first two words' pair and the third word, so all arrays have the same form.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -36,6 +41,9 @@ PART_BYTES = 48_000_000
 _HELD = 6_000_000
 _END = np.uint64(0xFFFFFFFFFFFFFFFF)
 _BLOBS = "part int, keys binary, counts binary"
+#: What a range of pairs or triples tells the order ``below`` it, and in its first row about itself.
+_SENT = f"below string, {_BLOBS}, own int, entries long, few array<long>"
+_WORD = np.uint64(0xFFFFFFFF)  # also stands for an unknown word or pair
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,8 +107,9 @@ class Model:
     first_word: tuple[int, ...]  # number of the first word of each range, and the number of words
     tokens: int
     places: int  # sum of N over all words
-    discounts: tuple[tuple[float, float, float], ...]  # of single words, of pairs
+    discounts: tuple[tuple[float, float, float], ...]  # of single words, of pairs, of triples
     taken: float  # discounts taken from single words
+    first_pair: tuple[int, ...] = ()  # as first_word, for pairs; only for triples
 
     @property
     def words(self) -> int:
@@ -123,12 +132,66 @@ class Model:
 
     def of_words(self, name: str, numbers: np.ndarray) -> np.ndarray:
         """Entries of a per-word array for word numbers in order; 0 for unknown words."""
-        out = np.zeros(len(numbers), np.int64)
-        cut = np.searchsorted(numbers, self.first_word)
+        return self._entries(name, numbers, self.first_word, np.int64)
+
+    def last_words(self, pairs: np.ndarray) -> np.ndarray:
+        """Number of the second word of each pair; the pairs' numbers must be in order."""
+        return self._entries("pairs", pairs, self.first_pair, np.uint64) & _WORD
+
+    def _entries(self, name: str, numbers: np.ndarray, first: tuple[int, ...], kind: type) -> np.ndarray:
+        out = np.zeros(len(numbers), kind)
+        cut = np.searchsorted(numbers, first)
         for k in np.flatnonzero(np.diff(cut)):
-            out[cut[k] : cut[k + 1]] = self.array(name, k)[numbers[cut[k] : cut[k + 1]] - self.first_word[k]]
+            out[cut[k] : cut[k + 1]] = self.array(name, k)[numbers[cut[k] : cut[k + 1]] - first[k]]
         return out
 
+    def contexts(self, name: str) -> np.ndarray:
+        """Number of the first context of each range of pairs or triples, and of contexts in all."""
+        n = self.words + 1 if name == "pairs" else self.first_pair[-1]  # a text's start comes after all words
+        return -(-np.arange(self.parts + 1) * n // self.parts)
+
+    def part_of(self, name: str, keys: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.contexts(name), _context(keys), "right") - 1
+
+    def found(self, name: str, keys: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
+        """For keys in order: range, its slice of them, their places in its array, and whether they are there."""
+        cut = np.searchsorted(_context(keys), self.contexts(name))
+        for k in np.flatnonzero(np.diff(cut)):
+            at, stored = slice(cut[k], cut[k + 1]), self.array(name, k)
+            if len(stored):
+                where = np.minimum(np.searchsorted(stored, keys[at]), len(stored) - 1)
+                yield k, at, where, stored[where] == keys[at]
+
+
+def _context(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(32)).astype(np.int64)
+
+
+def _small(counts: np.ndarray) -> np.ndarray:
+    """The counts in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(int(counts.max()))) if len(counts) else counts
+
+
+def _put_counts(model: Model, name: str, part: int, keys: np.ndarray, counts: np.ndarray) -> None:
+    """Store one range's counts, and for each context their sum and how many are one, two, and more."""
+    first, end = model.contexts(name)[part : part + 2]
+    put_array(f"{model.folder}/{name}_counts-{part:06d}.npy", _small(counts))
+    for what, values in (("after", counts), ("once", counts == 1), ("twice", counts == 2), ("more", counts > 2)):
+        sums = np.bincount(_context(keys) - first, values, minlength=end - first).astype(np.int64)
+        put_array(f"{model.folder}/{name}_{what}-{part:06d}.npy", _small(sums))
+
+
+def _sent(own: int, entries: int, few: np.ndarray, *lower: tuple[str, np.ndarray, np.ndarray, np.ndarray]) -> pa.Table:
+    """Rows of :data:`_SENT` from (order below, keys in order, counts, each key's range)."""
+    rows = []
+    for below, keys, counts, parts in lower:
+        edges = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])) if len(parts) else []
+        rows += [(below, parts[a], scan.squeeze(keys[a:b]), scan.squeeze(counts[a:b])) for a, b in zip(edges, [*edges[1:], len(keys)])]
+    about = [(own, entries, few.tolist())] + [(None, None, None)] * (len(rows) - 1)
+    kinds = [pa.string(), pa.int32(), pa.binary(), pa.binary(), pa.int32(), pa.int64(), pa.list_(pa.int64())]
+    names = ["below", "part", "keys", "counts", "own", "entries", "few"]
+    return pa.table([pa.array(x, t) for x, t in zip(zip(*(r + a for r, a in zip(rows, about))), kinds)], names)
+
 
 def _word_part(hashes: np.ndarray, parts: int) -> np.ndarray:
     """Range of a word's hash, in the order of the hashes."""
@@ -152,13 +215,15 @@ def _few(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
 
-def fit(docs: DataFrame, text_col: str = "text", part_bytes: int = PART_BYTES) -> Model:
-    """Count the words and pairs of all rows of ``docs`` and store the model's arrays."""
+def fit(docs: DataFrame, text_col: str = "text", part_bytes: int = PART_BYTES, order: int = 3) -> Model:
+    """Count the words, pairs and (for order 3) triples of all rows of ``docs`` and store the model's arrays."""
+    if order not in (2, 3):
+        raise ValueError("order must be 2 or 3")
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select(F.coalesce(text_col, F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts, folder = int(size // part_bytes) + 1, new_work_dir(spark, "bigrams")
+    parts, folder = int(size // part_bytes) + 1, new_work_dir(spark, "language-model")
     stats = "part int, entries long, total long, few array<long>"
 
     def row(part: int, entries: int, total: int, few: np.ndarray) -> pa.Table:
@@ -180,30 +245,52 @@ def fit(docs: DataFrame, text_col: str = "text", part_bytes: int = PART_BYTES) -
     for k in np.flatnonzero(entries == 0):
         put_array(f"{folder}/words-{k:06d}.npy", np.zeros(0, np.uint64))
 
-    # a word's number lies in its part's range, so pairs are cut by their first word; the start has the next number
-    pair_part = lambda keys: np.minimum(np.searchsorted(first, (keys >> np.uint64(32)).astype(np.int64), "right") - 1, parts)
-
     def store_pairs(part: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         put_array(f"{folder}/pairs-{part:06d}.npy", keys)
-        put_array(f"{folder}/pair_counts-{part:06d}.npy", counts.astype(np.uint32) if len(counts) and counts.max() < 2**32 else counts)
-        own = (keys >> np.uint64(32)).astype(np.int64) - int(first[part])
-        size = int(entries[part]) if part < parts else 1
-        for name, values in (("after", counts), ("once", counts == 1), ("twice", counts == 2), ("more", counts > 2)):
-            put_array(f"{folder}/{name}-{part:06d}.npy", np.bincount(own, values, minlength=size).astype(np.int64))
-        before, n = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
-        where = np.searchsorted(first, before.astype(np.int64), "right") - 1
-        cut = np.searchsorted(where, np.arange(parts + 1))
-        few = _few(counts).tolist()
-        blobs = [(k, scan.squeeze(before[cut[k] : cut[k + 1]]), scan.squeeze(n[cut[k] : cut[k + 1]]), few if j == 0 else None)
-                 for j, k in enumerate(np.flatnonzero(np.diff(cut)))]
-        return pa.table({"part": pa.array([b[0] for b in blobs], pa.int32()), "keys": [b[1] for b in blobs],
-                         "counts": [b[2] for b in blobs], "few": pa.array([b[3] for b in blobs], pa.list_(pa.int64()))})
-
-    def pairs_of(texts: pa.Array) -> np.ndarray:
-        return model_pairs(model, texts)[0]
-
-    followed = write_table(_counted(rows, pairs_of, pair_part, store_pairs, f"{_BLOBS}, few array<long>"),
-                           new_work_dir(spark, "pairs"))
+        if order == 2:
+            _put_counts(model, "pairs", part, keys, counts)
+        words, n = np.unique(keys & _WORD, return_counts=True)
+        lower = [("words", words, n, np.searchsorted(first, words.astype(np.int64), "right") - 1)]
+        if order == 3:  # nothing comes before a text's start, so no triple tells of these pairs
+            begin = _context(keys) == model.words
+            lower.append(("pairs", keys[begin], counts[begin], np.full(np.count_nonzero(begin), part)))
+        return _sent(part, len(keys), _few(counts), *lower)
+
+    def gathered(name: str, keys_of: Callable, store: Callable) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+        """What the ranges send, their numbers of entries, and the sum of their ``few``."""
+        sent = write_table(_counted(rows, keys_of, lambda keys: model.part_of(name, keys), store, _SENT), new_work_dir(spark, name))
+        size, few = np.zeros(parts, np.int64), np.zeros(4, np.int64)
+        for r in sent.where("own is not null").select("own", "entries", "few").collect():
+            size[r.own], few = r.entries, few + r.few
+        for k in np.flatnonzero(size == 0):
+            put_array(f"{folder}/{name}-{k:06d}.npy", np.zeros(0, np.uint64))
+        return sent, size, few
+
+    followed, size, pair_few = gathered("pairs", lambda texts: model_pairs(model, texts)[0], store_pairs)
+    higher = [pair_few]
+    if order == 3:
+        if size.sum() >= 2**32 - 1:
+            raise ValueError("pair numbers must fit in 32 bits")
+        model = replace(model, first_pair=tuple(np.concatenate([[0], np.cumsum(size)]).tolist()))
+
+        def triples_of(texts: pa.Array) -> np.ndarray:
+            pairs, _, _, ends = model_pairs(model, texts)
+            return np.delete(model_triples(model, pairs, ends), ends[:-1])
+
+        def store_triples(part: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+            put_array(f"{folder}/triples-{part:06d}.npy", keys)
+            _put_counts(model, "triples", part, keys, counts)
+            pairs, n = np.unique(model.last_words(_context(keys)) << np.uint64(32) | keys & _WORD, return_counts=True)
+            return _sent(part, len(keys), _few(counts), ("pairs", pairs, n, model.part_of("pairs", pairs)))
+
+        def store_pair_places(part: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+            _put_counts(model, "pairs", part, keys, counts)
+            return row(part, len(keys), int(counts.sum()), _few(counts))
+
+        preceded, _, triple_few = gathered("triples", triples_of, store_triples)
+        blobs = preceded.unionByName(followed).where("below = 'pairs'").select("part", "keys", "counts")
+        found = _merged(blobs, store_pair_places, stats).collect()
+        higher = [np.sum([r.few for r in found] or [[0] * 4], axis=0), triple_few]
 
     def store_places(part: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         dense = np.zeros(int(entries[part]), np.int64)
@@ -211,13 +298,11 @@ def fit(docs: DataFrame, text_col: str = "text", part_bytes: int = PART_BYTES) -
         put_array(f"{folder}/places-{part:06d}.npy", dense)
         return row(part, len(keys), int(counts.sum()), np.append(_few(counts), np.count_nonzero(counts > 2)))
 
-    places = _merged(followed.select("part", "keys", "counts"), store_places, stats).collect()
+    places = _merged(followed.where("below = 'words'").select("part", "keys", "counts"), store_places, stats).collect()
     few = np.sum([r.few for r in places] or [[0] * 5], axis=0)
-    pair_few = np.sum([r.few for r in followed.where("few is not null").select("few").collect()] or [[0] * 4], axis=0)
     single = _discounts(few[:4])
     taken = single[0] * few[0] + single[1] * few[1] + single[2] * few[4]
-    return Model(folder, parts, model.first_word, model.tokens, sum(r.total for r in places),
-                 (single, _discounts(pair_few)), float(taken))
+    return replace(model, places=sum(r.total for r in places), discounts=(single, *map(_discounts, higher)), taken=float(taken))
 
 
 def model_pairs(model: Model, texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -233,6 +318,19 @@ def model_pairs(model: Model, texts: pa.Array) -> tuple[np.ndarray, ...]:
     return before << np.uint64(32) | word, numbers, place, ends
 
 
+def model_triples(model: Model, pairs: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """(number of the pair before << 32 | word) for every token, from the pairs of :func:`model_pairs`.
+    The first token of a text has no pair before it; that and unknown pairs have the number 2**32 - 1."""
+    order = np.argsort(pairs)
+    number = np.full(len(pairs), _WORD)
+    for k, at, where, known in model.found("pairs", pairs[order]):
+        number[order[at][known]] = where[known] + model.first_pair[k]
+    before = np.empty_like(pairs)
+    before[1:] = number[:-1]
+    before[ends[:-1]] = _WORD
+    return before << np.uint64(32) | pairs & _WORD
+
+
 def score_texts(texts: pa.Array, model: Model) -> pa.StructArray:
     """Tokens, known tokens, unigram score and model score (log10) of each text."""
     parts = [_score(part, model) for part in scan.slices(texts)]
@@ -253,28 +351,30 @@ def _score(texts: pa.Array, model: Model) -> list[np.ndarray]:
     if not model.places:
         below = np.full(len(numbers), 1.0)
 
-    order = np.argsort(pairs)
-    keys = pairs[order]
-    first = (keys >> np.uint64(32)).astype(np.int64)
-    cut = np.searchsorted(first, [*model.first_word[:-1], model.words, model.words + 1])
-    p = below[place[order]]
-    for k in np.flatnonzero(np.diff(cut)):
-        at = slice(cut[k], cut[k + 1])
-        stored, own = model.array("pairs", k), first[at] - (model.first_word[k] if k < model.parts else model.words)
-        if not len(stored):
-            continue
-        where = np.minimum(np.searchsorted(stored, keys[at]), len(stored) - 1)
-        seen = np.where(stored[where] == keys[at], model.array("pair_counts", k)[where], 0)
-        after = model.array("after", k)[own]
-        back = sum(d * model.array(name, k)[own] for d, name in zip(model.discounts[1], ("once", "twice", "more")))
-        p[at] = np.where(after > 0, (seen - _taken(model.discounts[1], seen) + back * p[at]) / np.maximum(after, 1), p[at])
-    logs = np.empty(len(pairs))
-    logs[order] = np.log10(p)
+    p = _refined(model, "pairs", pairs, below[place], model.discounts[1])
+    if model.first_pair:
+        p = _refined(model, "triples", model_triples(model, pairs, ends), p, model.discounts[2])
+    logs = np.log10(p)
     size = np.diff(ends)
     total = lambda values: np.add.reduceat(values, ends[:-1])
     return [size, total((count > 0)[place].astype(np.int64)), total(base[place]), total(logs)]
 
 
+def _refined(model: Model, name: str, keys: np.ndarray, lower: np.ndarray, discounts: tuple[float, ...]) -> np.ndarray:
+    """Each token's chance after its context, from its chance after the shorter one."""
+    order = np.argsort(keys)
+    keys, p = keys[order], lower[order]
+    for k, at, where, known in model.found(name, keys):
+        own = _context(keys[at]) - model.contexts(name)[k]
+        seen = np.where(known, model.array(f"{name}_counts", k)[where], 0)
+        after = model.array(f"{name}_after", k)[own]
+        back = sum(d * model.array(f"{name}_{what}", k)[own].astype(float) for d, what in zip(discounts, ("once", "twice", "more")))
+        p[at] = np.where(after > 0, (seen - _taken(discounts, seen) + back * p[at]) / np.maximum(after, 1), p[at])
+    out = np.empty(len(p))
+    out[order] = p
+    return out
+
+
 def scored(spark: SparkSession, model: Model, text: str | Column = "text") -> Column:
     """Struct column (n_tokens, n_known, base_score, score) for a text column; null counts as empty."""
     ship_package(spark)

@@ -135,29 +135,41 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages.limit(0), url_rules.SITES).count() == 0
 
 
-def test_language_model_equals_its_formula(docs, none, texts, spark):
-    model = kneser_ney.fit(docs.where("doc_id % 4 != 0"), part_bytes=2000)
+@pytest.mark.parametrize("order", [2, 3])
+def test_language_model_equals_its_formula(docs, none, texts, spark, order):
+    model = kneser_ney.fit(docs.where("doc_id % 4 != 0"), part_bytes=2000, order=order)
     tokens = {k: SPACED.findall((t or "").translate(LOWER)) + ["\n"] for k, t in texts.items()}
     pairs = Counter(p for k, x in tokens.items() if k % 4 for p in zip(["\r"] + x, x))
+    triples = Counter(p for k, x in tokens.items() if k % 4 for p in zip(["\r"] + x, x, x[1:]))
     count = Counter(w for k, x in tokens.items() if k % 4 for w in x)
-    places, after, back = Counter(b for _, b in pairs), Counter(), Counter()
-    single, double = model.discounts
+    places, n_pairs = Counter(b for _, b in pairs), len(pairs)
+    if order == 3:
+        pairs = Counter((b, c) for _, b, c in triples) + Counter({p: n for p, n in pairs.items() if p[0] == "\r"})
+    single, double, *triple = model.discounts
+    assert len(triple) == order - 2
     cut = lambda d, n: d[min(n, 3) - 1] if n else 0.0
-    for (a, _), n in pairs.items():
-        after[a] += n
-        back[a] += cut(double, n)
     taken = sum(cut(single, n) for n in places.values())
-
-    def chance(a, b):
-        p = (places[b] - cut(single, places[b]) + taken / (len(count) + 1)) / len(pairs)
-        return (pairs[a, b] - cut(double, pairs[a, b]) + back[a] * p) / after[a] if after[a] else p
-
-    assert sum(chance("one", b) for b in [*count, "\t"]) == pytest.approx(1)
+    after, back = Counter(), Counter()
+    for d, grams in ((double, pairs), *((d, triples) for d in triple)):
+        for g, n in grams.items():
+            after[g[:-1]] += n
+            back[g[:-1]] += cut(d, n)
+
+    def chance(*gram):
+        b = gram[-1]
+        if len(gram) == 1:
+            return (places[b] - cut(single, places[b]) + taken / (len(count) + 1)) / n_pairs
+        d, n, p = (double, pairs[gram], chance(b)) if len(gram) == 2 else (triple[0], triples[gram], chance(*gram[1:]))
+        return (n - cut(d, n) + back[gram[:-1]] * p) / after[gram[:-1]] if after[gram[:-1]] else p
+
+    for before in [("one",), ("a", "b")][: order - 1]:
+        assert sum(chance(*before, b) for b in [*count, "\t"]) == pytest.approx(1)
     for r in docs.select("doc_id", kneser_ney.scored(spark, model).alias("s")).collect():
         x = tokens[r.doc_id]
         assert r.s.n_tokens == len(x) and r.s.n_known == sum(w in count for w in x)
-        assert r.s.score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(["\r"] + x, x)))
-    assert none.select(kneser_ney.scored(spark, kneser_ney.fit(none))).count() == 0
+        grams = [("\r", *x)[max(0, i + 2 - order) : i + 2] for i in range(len(x))]
+        assert r.s.score == pytest.approx(sum(math.log10(chance(*g)) for g in grams))
+    assert none.select(kneser_ney.scored(spark, kneser_ney.fit(none, order=order))).count() == 0
 
 
 def test_quality_measures(docs, none, texts):
