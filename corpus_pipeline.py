@@ -25,8 +25,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those that resemble none of the languages."""
+    """Drop documents without a letter, and those that resemble none of the languages.
+
+    Where no document names its language there is nothing to compare with, and all with a letter stay.
+    """
     model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     seen = docs.withColumn("_language", language_id.predicted(spark, model))
     kept = (F.col("_language.language") != language_id.UNKNOWN) & (F.col("_language.probability") >= LEAST_PROBABILITY)
     return seen.where(kept).drop("_language")

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loanlens.llm import (
     chat_perspectives, compression_rules, decontamination, jaccard_join, kneser_ney, language_id, packing, sharding,
     url_rules, wavelet)
@@ -237,6 +238,11 @@ def test_language_identification(spark, none):
     assert [tuple(r.p) for r in train.select(language_id.predicted(spark, language_id.fit(none)).alias("p")).limit(1).collect()] == [("und", 0.0)]
 
 
+def test_documents_stay_where_none_names_its_language(spark, docs, texts):
+    kept = corpus_pipeline.known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {r.doc_id for r in kept.collect()} == {k for k, t in texts.items() if any(c.isalpha() for c in t or "")}
+
+
 def test_packed_pieces_hold_every_id_once(docs, none, texts):
     path, plain = tokenizer("word_bpe_49k.json")
     pieces = packing.pack(packing.encoded_documents(docs, path), sequence_tokens=64).collect()
