@@ -10,11 +10,7 @@ files pairs of frequent shingles instead. Extending the prefix by the number of
 which those shingles fall makes sure that two shared ones meet in a group, so only pairs
 inside a group are filed.
 
-Classes under one key are first compared with one of them, by small bit marks that rule out
-most pairs and then by the texts. What that doesn't join is then compared across the
-components found so far. Tasks do that on blocks of bit marks and pass on only the few pairs
-that the marks can't rule out, so a large group is never expanded into all its pairs and no
-link between different components is missed.
+:mod:`loanlens.llm.set_links` compares the classes under one key.
 """
 
 from __future__ import annotations
@@ -23,101 +19,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import scan
+from loanlens.llm import scan, set_links
+from loanlens.llm.set_links import set_key, shingle_sets
 from loanlens.llm.workers import ship_package
-from loanlens.operators.graph import connected_components
-from loanlens.runtime import checked_broadcast, new_work_dir, write_table
+from loanlens.runtime import new_work_dir, write_table
 
-SHINGLE_WORDS = 5
 #: Shingles in more classes than this are frequent ...
 FREQUENT = 64
 #: ... as far as they are among so many most frequent ones, which bounds what workers hold.
 MAX_FREQUENT = 1 << 20
+#: Levels of set sizes differ by the ratio of linked sets, but by no less than with this threshold.
+MOST_PERCENT = 75
 #: Text whose keys one task brings together.
 PART_BYTES = 16_000_000
 #: Shingles or keys that a task holds before it passes them on.
 HELD = 2_000_000
-#: Classes, and bytes of their marks, in one block of a group.
-BLOCK_CLASSES, BLOCK_BYTES = 1000, 8_000_000
-_SIZES = 4 / 3
 _A, _B, _C = np.random.default_rng(5).integers(0, 2**63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of each text; a text of fewer words is one shingle."""
-    out = []
-    for part in scan.slices(texts):
-        words = scan.find_words(part, scan.NOT_SPACE)
-        _, runs = words.windows(size)
-        count = np.maximum(words.counts - size + 1, 0)
-        ends = np.cumsum(count)
-        for k, (a, b, n) in enumerate(zip((ends - count).tolist(), ends.tolist(), words.counts.tolist())):
-            if b > a:
-                own = np.sort(runs[a:b])
-                out.append(own[np.append(True, own[1:] != own[:-1])])
-            else:
-                out.append(scan.run_hashes_at(words.hashes, words.first[k : k + 1], n) if n else runs[:0])
-    return out
-
-
-def set_key(shingles: np.ndarray) -> int:
-    """Number that equal sets share."""
-    total = scan.mix(np.array([np.sum(shingles * _A, dtype=np.uint64) + np.uint64(len(shingles))], np.uint64))
-    return int(total.view(np.int64)[0])
-
-
-def bit_marks(shingles: np.ndarray) -> bytes:
-    """Bits that the shingles' hashes set, at least four bits for each shingle."""
-    bits = np.zeros(max(64, 1 << (4 * len(shingles) - 1).bit_length()), np.uint8)
-    bits[(shingles >> np.uint64(8)) & np.uint64(len(bits) - 1)] = 1
-    return np.packbits(bits).tobytes()
-
-
-def may_link(n: int, m: int, a: bytes, b: bytes, percent: int) -> bool:
-    """Whether sets of ``n`` and ``m`` shingles with these marks could link.
-
-    Each bit that only one set has stands for a shingle that the other lacks.
-    """
-    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
-    size = min(len(x), len(y))
-    x, y = (np.bitwise_or.reduce(v.reshape(-1, size), axis=0) for v in (x, y))
-    common = min(n - int(np.bitwise_count(x & ~y).sum()), m - int(np.bitwise_count(y & ~x).sum()))
-    return 100 * common >= percent * (n + m - common)
-
-
-def likely_pairs(sizes: np.ndarray, marks: list[bytes], groups: np.ndarray, sides: np.ndarray | None,
-                 percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions (i, j) of sets in different groups that :func:`may_link` lets pass, each pair once.
-
-    With ``sides``, only sets on different sides are compared.
-    """
-    widths = np.array([len(m) for m in marks])
-    out = [np.zeros((2, 0), np.int64)]
-    for width in np.unique(widths):
-        left, right = np.flatnonzero(widths == width), np.flatnonzero(widths >= width)
-        bits = np.stack([np.bitwise_or.reduce(np.frombuffer(marks[k], np.uint64).reshape(-1, width // 8), axis=0)
-                         for k in right])
-        own = bits[np.searchsorted(right, left)]
-        step = max(1, 4_000_000 // bits.nbytes)
-        for at in range(0, len(left), step):
-            i, x = left[at : at + step, None], own[at : at + step, None]
-            wanted = (groups[i] != groups[right]) & ((widths[right] > width) | (right > i))
-            if sides is not None:
-                wanted &= sides[i] != sides[right]
-            if not wanted.any():
-                continue
-            n, m = sizes[i], sizes[right]
-            common = np.minimum(n - np.bitwise_count(x & ~bits).sum(axis=2, dtype=np.int64),
-                                m - np.bitwise_count(bits & ~x).sum(axis=2, dtype=np.int64))
-            a, b = np.nonzero(wanted & (100 * common >= percent * (n + m - common)))
-            out.append(np.stack([i[a, 0], right[b]]))
-    return tuple(np.concatenate(out, axis=1))
-
-
 def _need(n: int, percent: int) -> int:
     """Shingles that a set of n shares with any linked one, at least."""
     return -(-n * percent // 100)
@@ -132,13 +54,15 @@ def keys_of(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndar
     out, spare = [rare], len(often) - need
     if spare < 0:  # without a rare one in common, too few are left to link
         return rare
-    here = int(np.log(n) / np.log(_SIZES))
+    ratio = 100 / min(percent, MOST_PERCENT)
+    here = int(np.log(n) / np.log(ratio) + 1e-9)
     for level in (here, here + 1):  # linked sets differ by one level at most
-        least, mark = _SIZES**level, np.uint64(level * int(_C) % 2**64)
-        if least < 8:
+        least, mark = ratio**level, np.uint64(level * int(_C) % 2**64)
+        # linked sets share more frequent shingles than there are groups: a quarter of the level at 75 percent
+        groups = int(least * percent**2 / 22500)
+        if groups < 2:
             out.append(scan.mix(often[: spare + 1] + mark))
             continue
-        groups = int(least / 4)
         first = often[: spare + groups + 1]
         group = (first >> np.uint64(20)) % np.uint64(groups)
         order = np.argsort(group, kind="stable")
@@ -259,91 +183,6 @@ def _shared_keys(texts: DataFrame, percent: int) -> DataFrame:
     return write_table(found, new_work_dir(spark, "shared-keys"))
 
 
-def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes that their marks can't rule out."""
-
-    def possible(n: pa.Array, m: pa.Array, a: pa.Array, b: pa.Array) -> pa.Array:
-        rows = zip(n.to_pylist(), m.to_pylist(), a.to_pylist(), b.to_pylist())
-        return pa.array([may_link(*row, percent) for row in rows], pa.bool_())
-
-    # marks are a small part of a text's size and settle most pairs
-    marked = (pairs.join(classes.select(F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("marks").alias("marks_a")), "a")
-              .join(classes.select(F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("marks").alias("marks_b")), "b"))
-    return marked.where(F.arrow_udf(possible, "boolean")("n_a", "n_b", "marks_a", "marks_b")).select("a", "b")
-
-
-def _likely_across(member: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of classes in one group, but different components, that their marks can't rule out.
-
-    ``member`` has (group, class, n, component). A group is cut into blocks of bounded size, and
-    each two of its blocks are compared by themselves.
-    """
-    mixed = member.groupBy("group").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"),
-        F.sum("n").alias("bytes")).where("low < high and size > 2")
-    blocks = F.ceil(F.greatest(F.col("size") / BLOCK_CLASSES, F.col("bytes") / BLOCK_BYTES))
-    marked = member.join(mixed.select("group", blocks.alias("blocks")), "group").join(classes.select("class", "marks"), "class")
-    own = marked.withColumn("own", F.pmod(F.xxhash64("class"), "blocks"))
-    other = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    cells = other.select("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                         "own", "class", "component", "n", "marks")
-
-    def pairs_of(cell: pa.RecordBatch) -> pa.RecordBatch:
-        _, low, high, own, name, component, n = (cell.column(k).to_numpy() for k in range(7))
-        i, j = likely_pairs(n, cell.column(7).to_pylist(), component, own if low[0] < high[0] else None, percent)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.minimum(name[i], name[j])), pa.array(np.maximum(name[i], name[j]))], ["a", "b"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        last = None
-        for batch in batches:
-            keys = np.stack([batch.column(k).to_numpy() for k in range(3)], axis=1)
-            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
-            for a, b in zip(cuts, cuts[1:]):
-                if held and tuple(keys[a]) != last:
-                    if len(found := pairs_of(pa.concat_batches(held))):
-                        yield found
-                    held = []
-                if a < b:
-                    last = tuple(keys[a])
-                    held.append(batch.slice(a, b - a))
-        if held:
-            yield pairs_of(pa.concat_batches(held))
-
-    dealt = cells.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high")
-    return dealt.mapInArrow(compare, "a long, b long").distinct()
-
-
-def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Written pairs (a, b) of classes that truly reach the threshold, by their texts."""
-    spark = docs.sparkSession
-    pairs = write_table(pairs, new_work_dir(spark, "likely-pairs"))
-    ends = pairs.select(F.col("a").alias("class")).unionByName(pairs.select(F.col("b").alias("class"))).distinct()
-    wanted = checked_broadcast(classes.join(ends, "class").select("class", F.col("doc_id").alias("_id")), 2_000_000)
-    texts = write_table(docs.join(wanted, docs["doc_id"] == F.col("_id")).select("class", "text").dropDuplicates(["class"]),
-                        new_work_dir(spark, "compared-texts"))
-    both = (pairs.join(texts.select(F.col("class").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("class").alias("b"), F.col("text").alias("text_b")), "b"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), 1000):
-                batch = whole.slice(at, 1000)
-                left, right = (pc.dictionary_encode(batch.column(k)) for k in (2, 3))
-                a, b = shingle_sets(left.dictionary), shingle_sets(right.dictionary)
-                keep = []
-                for i, j in zip(left.indices.to_pylist(), right.indices.to_pylist()):
-                    x, y = (a[i], b[j]) if len(a[i]) <= len(b[j]) else (b[j], a[i])
-                    common = np.count_nonzero(y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x)
-                    keep.append(100 * common >= percent * (len(x) + len(y) - common))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(k).filter(pa.array(keep, pa.bool_())) for k in (0, 1)], ["a", "b"])
-
-    found = both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
-    return write_table(found, new_work_dir(spark, "links"))
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
@@ -351,48 +190,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     component is named by its smallest document id. A text without words, or null, has no
     shingles and is its own component. Repeated rows give repeated results.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-
-    def digest(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts)
-        return pa.StructArray.from_arrays(
-            [pa.array([len(x) for x in sets], pa.int64()), pa.array([set_key(x) if len(x) else None for x in sets], pa.int64()),
-             pa.array([bit_marks(x) if len(x) else None for x in sets], pa.binary())], ["n", "class", "marks"])
-
-    sets = docs.select("doc_id", F.arrow_udf(digest, "n long, class long, marks binary")("text").alias("s")).select("doc_id", "s.*")
-    sets = write_table(sets, new_work_dir(spark, "shingle-sets"))
-    classes = write_table(sets.where("class is not null").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("n").alias("n"), F.any_value("marks").alias("marks")),
-                          new_work_dir(spark, "classes"))
-
-    lists = _shared_keys(docs.select("text"), percent)
-    near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
-    first = lists.groupBy("list").agg(F.min(F.struct("class", "n")).alias("f")).select(
-        "list", F.col("f.class").alias("a"), F.col("f.n").alias("m"))
-    first = write_table(first, new_work_dir(spark, "first-classes"))
+    ship_package(docs.sparkSession)
+    texts = set_links.shingled(docs, id_col, text_col)
+    lists = _shared_keys(texts.docs.select("text"), percent)
+    first = lists.groupBy("list").agg(F.min("class").alias("a"))
     # near copies have many lists that differ little; those with the same first class become one group
-    groups = lists.join(first, "list").select("a", "m", "class", "n").distinct()
-    groups = write_table(groups, new_work_dir(spark, "groups"))
-    tried = groups.where((F.col("class") != F.col("a")) & near).select("a", F.col("class").alias("b"))
-    links = _linked(_likely(tried, classes, percent), classes, docs, percent)
-
-    joined = connected_components(links)
-    member = groups.join(joined, groups["class"] == joined["node"], "left").select(
-        F.col("a").alias("group"), "class", "n", F.coalesce("component", "class").alias("component"))
-    member = write_table(member, new_work_dir(spark, "members"))
-    across = _likely_across(member, classes, percent).join(tried, ["a", "b"], "left_anti")
-    links = links.unionByName(_linked(across, classes, docs, percent))
-
-    named = classes.join(connected_components(links), classes["class"] == F.col("node"), "left").select(
-        "class", "doc_id", F.coalesce("component", "class").alias("component"))
-    named = write_table(named, new_work_dir(spark, "named-classes"))
-    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    ids = write_table(named.join(least, "component").select(F.col("class").alias("_class"), "component_id"),
-                      new_work_dir(spark, "component-ids"))
-    return sets.join(ids, sets["class"] == ids["_class"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    first = write_table(first, new_work_dir(docs.sparkSession, "first-classes"))
+    return set_links.components(texts, lists.join(first, "list").select("a", "class"), percent)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

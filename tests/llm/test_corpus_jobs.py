@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loanlens.llm import (
-    chat_perspectives, compression_rules, decontamination, jaccard_join, kneser_ney, language_id, packing, sharding,
-    url_rules, wavelet)
+    chat_perspectives, compression_rules, decontamination, jaccard_join, kneser_ney, language_id, minhash, packing,
+    set_links, sharding, url_rules, wavelet)
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 SPACED = re.compile("[^\x20\x09-\x0D]+")
@@ -80,10 +80,8 @@ def test_benchmark_passages(spark, docs, none, texts):
     assert decontamination.with_benchmark_hits(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
-@pytest.mark.parametrize("frequent", [64, 1])
-def test_near_duplicates_equal_all_pairs(docs, none, texts, frequent, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "FREQUENT", frequent)
-    monkeypatch.setattr(jaccard_join, "BLOCK_CLASSES", frequent)
+def components_by_all_pairs(texts, percent):
+    """{id: (shingles, smallest id that links reach)}, comparing every two sets."""
     sets = {}
     for k, text in texts.items():
         words = SPACED.findall((text or "").translate(LOWER))
@@ -91,26 +89,87 @@ def test_near_duplicates_equal_all_pairs(docs, none, texts, frequent, monkeypatc
     home = {k: k for k in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and home[a] != home[b]:
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and home[a] != home[b]:
                 low, high = sorted((home[a], home[b]))
                 home = {k: low if v == high else v for k, v in home.items()}
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(docs).collect()}
-    assert got == {k: (len(v), home[k]) for k, v in sets.items()}
+    return {k: (len(v), home[k]) for k, v in sets.items()}
+
+
+@pytest.mark.parametrize("frequent,percent", [(64, 75), (1, 75), (1, 50), (64, 85)])
+def test_near_duplicates_equal_all_pairs(docs, none, texts, frequent, percent, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "FREQUENT", frequent)
+    monkeypatch.setattr(set_links, "BLOCK_CLASSES", frequent)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(docs, percent=percent).collect()}
+    assert got == components_by_all_pairs(texts, percent)
     if frequent == 64:
         assert jaccard_join.near_duplicates(none).count() == 0
 
 
+def drifting_copies(n: int, seed: int = 6) -> dict[int, str]:
+    """One text changed a little again and again, in several lines of descent."""
+    draw = random.Random(seed)
+    out = [[f"w{draw.randrange(9999)}" for _ in range(80)]]
+    while len(out) < n:
+        text = list(out[draw.randrange(len(out))])
+        for _ in range(draw.randint(1, 3)):
+            text[draw.randrange(80)] = f"x{draw.randrange(9999)}"
+        out.append(text)
+    return dict(enumerate(map(" ".join, out)))
+
+
+@pytest.mark.parametrize("find,percent", [(jaccard_join.near_duplicates, 75), (minhash.near_copies, 85)])
+def test_large_groups_of_drifting_copies_equal_all_pairs(spark, find, percent, monkeypatch):
+    monkeypatch.setattr(set_links, "BLOCK_CLASSES", 50)
+    texts = drifting_copies(240)
+    want = components_by_all_pairs(texts, percent)
+    assert len({c for _, c in want.values()}) > 1
+    found = find(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), percent=percent)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == want
+
+
+def test_work_on_a_group_grows_with_its_members_and_not_with_their_pairs(spark, monkeypatch):
+    sent = []
+    written = set_links.write_table
+    monkeypatch.setattr(set_links, "write_table", lambda df, path: (sent.append((path, out := written(df, path))), out)[1])
+
+    def rows(n):
+        sent.clear()
+        docs = spark.createDataFrame(list(drifting_copies(n).items()), "doc_id long, text string")
+        assert jaccard_join.near_duplicates(docs).count() == n
+        return sum(df.count() for path, df in sent if "likely-pairs" in path or "unruled" in path or "joins-across" in path)
+
+    few, many = rows(150), rows(600)
+    assert few and many < 6 * few
+
+
+def test_minhash_finds_near_copies(docs, none, texts):
+    want = components_by_all_pairs(texts, 85)
+    for r in minhash.near_copies(docs).collect():
+        assert (r.n_shingles, r.component_id) == want[r.doc_id] and r.kept == (r.component_id == r.doc_id)
+    assert minhash.near_copies(none).count() == 0
+
+
+def test_minhash_codes_agree_as_often_as_sets_are_similar():
+    draw = np.random.default_rng(1)
+    hits = []
+    for _ in range(400):
+        both, a, b = (draw.integers(0, 2**63, n, dtype=np.uint64) for n in (160, 20, 20))
+        x, y = (minhash.codes(np.append(both, own)) for own in (a, b))
+        hits.append(x == y)
+    assert abs(np.mean(hits) - 0.8**2) < 0.02 and len({*minhash.codes(both)}) == 16
+
+
 def test_marks_in_blocks_pass_the_same_pairs_as_one_by_one():
     draw = np.random.default_rng(8)
     base = draw.integers(0, 2**63, 90, dtype=np.uint64)
     sets = [np.union1d(draw.choice(base, n, replace=False), draw.integers(0, 2**63, 9, dtype=np.uint64))
             for n in draw.integers(1, 90, 80)]
-    sizes, marks = np.array([len(x) for x in sets]), [jaccard_join.bit_marks(x) for x in sets]
+    sizes, marks = np.array([len(x) for x in sets]), [set_links.bit_marks(x) for x in sets]
     groups, sides = draw.integers(0, 20, 80), draw.integers(0, 2, 80)
     for side in (None, sides):
-        found = zip(*(x.tolist() for x in jaccard_join.likely_pairs(sizes, marks, groups, side, 75)))
+        found = zip(*(x.tolist() for x in set_links.likely_pairs(sizes, marks, groups, side, 75)))
         want = [(i, j) for i in range(80) for j in range(i) if groups[i] != groups[j]
-                and (side is None or side[i] != side[j]) and jaccard_join.may_link(sizes[i], sizes[j], marks[i], marks[j], 75)]
+                and (side is None or side[i] != side[j]) and set_links.may_link(sizes[i], sizes[j], marks[i], marks[j], 75)]
         assert want and sorted((max(p), min(p)) for p in found) == want
 
 
