@@ -1,4 +1,4 @@
-"""Tree ensembles from MLlib, and the shared shape of a scored prediction.
+"""Gradient-boosted trees from MLlib, and the shared shape of a scored prediction.
 
 Labels are 1 / -1 in the data and 1.0 / 0.0 at the MLlib boundary. ``score`` is the
 model's estimate that the label is 1; ``predicted`` maps back to 1 / -1.
@@ -6,10 +6,7 @@ model's estimate that the label is 1; ``predicted`` maps back to 1 / -1.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,35 +34,6 @@ def scored(model, df: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class ForestParams:
-    """Forest settings as a user states them."""
-
-    max_depth: int | None = 20
-    min_leaf: int = 1
-    min_split: int = 8
-    trees: int = 1600
-    max_features: str = "sqrt"
-    bootstrap: bool = True
-
-    def effective(self) -> tuple:
-        """The MLlib settings these map to: depth is capped at 30 (None means the cap),
-        and a minimum split size s becomes a minimum of ceil(s / 2) rows per child."""
-        depth = MAX_SPARK_DEPTH if self.max_depth is None else min(self.max_depth, MAX_SPARK_DEPTH)
-        per_node = max(self.min_leaf, math.ceil(self.min_split / 2))
-        strategy = "sqrt" if self.max_features in ("sqrt", "auto") else self.max_features
-        return depth, per_node, self.trees, strategy, self.bootstrap
-
-
-def random_forest(params: ForestParams, seed: int = 42) -> RandomForestClassifier:
-    depth, per_node, trees, strategy, bootstrap = params.effective()
-    return RandomForestClassifier(
-        featuresCol="vec", labelCol="label", numTrees=trees, maxDepth=depth,
-        minInstancesPerNode=per_node, featureSubsetStrategy=strategy, impurity="gini",
-        bootstrap=bootstrap, subsamplingRate=1.0, seed=seed, maxBins=64,
-    )
-
-
 def gradient_boosting(max_depth: int = 15, trees: int = 100, step: float = 0.1, seed: int = 0) -> GBTClassifier:
     return GBTClassifier(
         featuresCol="vec", labelCol="label", maxIter=trees, maxDepth=min(max_depth, MAX_SPARK_DEPTH),

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 import hashlib
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 
 from loanlens.operators.boosting import BoostedModel, fit_boosted_trees, predict_boosted
-from loanlens.operators.kernel_svm import KernelSvmModel, fit_kernel_svm
+from loanlens.operators.forest import ForestParams, forest_accuracies, forest_predictions, grow_forest
+from loanlens.operators.kernel_svm import KernelSvmModel, fit_kernel_svm, fit_kernel_svms
 from loanlens.operators.metrics import roc_auc, roc_curve
-from loanlens.operators.models import ForestParams, gradient_boosting, ml_frame, random_forest, scored
+from loanlens.operators.models import gradient_boosting, ml_frame, scored
 from loanlens.operators.sampling import stratified_folds
 from loanlens.operators.search import Candidate, accuracy_of, log_folder, params_text, run_search
 from loanlens.operators.scaling import apply_standard_scaler, fit_standard_scaler
@@ -68,14 +68,17 @@ def _holdout_rows(pred: DataFrame) -> DataFrame:
 FOREST_DEFAULT = ForestParams(max_depth=20, min_leaf=1, min_split=8, trees=1600)
 
 
-def fitted_forest(spark: SparkSession, tables: BankTables, params: ForestParams = FOREST_DEFAULT):
+def forest_scorer(spark: SparkSession, tables: BankTables, params: ForestParams | None = None):
+    """Function that adds a forest's predictions to a frame of loans."""
+    params = params or FOREST_DEFAULT
     data = model_inputs(spark, tables, rebalance=True)
-    return tables.memo(f"forest_{params}", lambda: random_forest(params, SEED).fit(data["train"]))
+    forest = tables.memo(f"forest_{params}", lambda: grow_forest(data["train"], [params], SEED))
+    return lambda loans: forest_predictions(forest, loans, params)
 
 
 def random_forest_predictions(spark: SparkSession, tables: BankTables) -> DataFrame:
     data = model_inputs(spark, tables, rebalance=True)
-    return _holdout_rows(scored(fitted_forest(spark, tables), data["holdout"]))
+    return _holdout_rows(forest_scorer(spark, tables)(data["holdout"]))
 
 
 def random_forest_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,41 +175,33 @@ def _folds(spark: SparkSession, tables: BankTables, n_folds: int) -> DataFrame:
     return tables.memo(f"folds_{n_folds}", build)
 
 
-def _forest_key(pairs) -> tuple:
-    p = dict(pairs)
-    return ForestParams(max_depth=p.get("max_depth", 20), min_leaf=p.get("min_leaf", 1),
-                        min_split=p.get("min_split", 2), trees=p["trees"],
-                        max_features=p.get("max_features", "sqrt"), bootstrap=p.get("bootstrap", True)).effective()
+def _forest_candidate(pairs) -> tuple:
+    params = ForestParams(**{"max_features": "sqrt", **dict(pairs)})
+    return params.growth, params
 
 
 def _forest_fold_scorer(spark: SparkSession, tables: BankTables, n_folds: int):
     folds = _folds(spark, tables, n_folds)
 
-    def score(key, fold):
-        depth, per_node, trees, strategy, bootstrap = key
-        est = RandomForestClassifier(
-            featuresCol="vec", labelCol="label", numTrees=trees, maxDepth=depth, minInstancesPerNode=per_node,
-            featureSubsetStrategy=strategy, impurity="gini", bootstrap=bootstrap, seed=SEED, maxBins=64,
-            maxMemoryInMB=1024,
-        )
-        model = est.fit(folds.filter(F.col("fold") != fold))
-        return accuracy_of(scored(model, folds.filter(F.col("fold") == fold)))
+    def score(growth, fold, settings):
+        forest = grow_forest(folds.filter(F.col("fold") != fold), settings, SEED)
+        return forest_accuracies(forest, folds.filter(F.col("fold") == fold), settings)
 
     return score
 
 
-def _svm_key(pairs) -> tuple:
+def _svm_candidate(pairs) -> tuple:
     p = dict(pairs)
-    return (p["kernel"], float(p["gamma"]), float(p["C"]))
+    return (p["kernel"], float(p["gamma"])), float(p["C"])
 
 
 def _svm_fold_scorer(spark: SparkSession, tables: BankTables, n_folds: int):
     folds = _array_frame_with_fold(_folds(spark, tables, n_folds))
 
-    def score(key, fold):
-        kernel, gamma, C = key
-        model = fit_kernel_svm(folds.filter(F.col("fold") != fold), "id", kernel, C, gamma, seed=SEED)
-        return accuracy_of(model.predict(folds.filter(F.col("fold") == fold)))
+    def score(key, fold, costs):
+        kernel, gamma = key
+        fitted = fit_kernel_svms(folds.filter(F.col("fold") != fold), "id", kernel, costs, gamma, seed=SEED)
+        return [accuracy_of(model.predict(folds.filter(F.col("fold") == fold))) for model in fitted]
 
     return score
 
@@ -215,22 +210,27 @@ def _array_frame_with_fold(df: DataFrame) -> DataFrame:
     return df.select("id", "status", "label", "fold", vector_to_array("vec").alias("features"))
 
 
-def _search(spark, tables, name, settings, key_fn, scorer, n_folds, data_dir):
-    cands = [Candidate(i + 1, params_text(s), key_fn(s)) for i, s in enumerate(settings)]
+#: Tables that the training rows come from.
+TRAINING_TABLES = ["loan_train", "trans_train", "disp", "client", "district"]
+
+
+def _search(spark, tables, name, settings, candidate, scorer, n_folds):
+    cands = [Candidate(i + 1, params_text(s), *candidate(s)) for i, s in enumerate(settings)]
     names = selected_features(spark, tables)
+    # new data under an old path must not find old scores
     log = log_folder(stable_work_dir(spark, "search-logs"), name,
-                     f"{data_dir}|{names}|{[c.params for c in cands]}|{SEED}")
+                     f"{tables.fingerprint(TRAINING_TABLES)}|{names}|{[c.params for c in cands]}|{SEED}")
     return run_search(spark, cands, n_folds, scorer(spark, tables, n_folds), log, parallelism=4)
 
 
 def forest_grid_search(spark: SparkSession, tables: BankTables) -> DataFrame:
     return tables.memo("forest_grid", lambda: _search(
-        spark, tables, "forest_grid", _grid(FOREST_GRID), _forest_key, _forest_fold_scorer, 3, tables.data_dir))
+        spark, tables, "forest_grid", _grid(FOREST_GRID), _forest_candidate, _forest_fold_scorer, 3))
 
 
 def svm_grid_search(spark: SparkSession, tables: BankTables) -> DataFrame:
     return tables.memo("svm_grid", lambda: _search(
-        spark, tables, "svm_grid", _grid(SVM_GRID), _svm_key, _svm_fold_scorer, 5, tables.data_dir))
+        spark, tables, "svm_grid", _grid(SVM_GRID), _svm_candidate, _svm_fold_scorer, 5))
 
 
 def forest_grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,14 +245,14 @@ def forest_random_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """100 settings drawn from the wide forest space, scored by three-fold accuracy."""
     tables = BankTables(spark, data_dir)
     settings = _sample_space(FOREST_SPACE, 100, SEED, "forest-space")
-    return _search(spark, tables, "forest_random", settings, _forest_key, _forest_fold_scorer, 3, data_dir)
+    return _search(spark, tables, "forest_random", settings, _forest_candidate, _forest_fold_scorer, 3)
 
 
 def svm_random_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """10 settings drawn from the SVM space (polynomial kernel included), five folds."""
     tables = BankTables(spark, data_dir)
     settings = _sample_space(SVM_SPACE, 10, SEED, "svm-space")
-    return _search(spark, tables, "svm_random", settings, _svm_key, _svm_fold_scorer, 5, data_dir)
+    return _search(spark, tables, "svm_random", settings, _svm_candidate, _svm_fold_scorer, 5)
 
 
 def best_settings(search: DataFrame) -> list[tuple[str, str]]:

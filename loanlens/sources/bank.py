@@ -111,6 +111,19 @@ class BankTables:
         return self._memo[key]
 
 
+    def fingerprint(self, names: list[str]) -> str:
+        """Text that changes with any value in the named tables, but not with the order of their rows."""
+        def build():
+            sums = []
+            for name in names:
+                df = self[name]
+                low = F.pmod(F.xxhash64(*df.columns), F.lit(1 << 31))
+                row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(low).alias("s")).first()
+                sums.append(f"{name}:{row['n']}:{row['s']}")
+            return "|".join(sums)
+        return self.memo(f"fingerprint_{names}", build)
+
+
 def load_bank_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all ten tables, register each as a temporary view, and report on them.
 
