@@ -50,9 +50,9 @@ SITES = (site_rule("allow", "org/"), site_rule("block", "example.org/es/"), site
 PAGES = (
     UrlRule(r"/wp-login\.php$", ("wp", "login", "php"), "block"),
     UrlRule(r"/xmlrpc\.php$", ("xmlrpc", "php"), "block"),
-    UrlRule(r"/(?:[^/]+/)*add-to-cart(?:/|$)", ("add", "to", "cart"), "block"),
+    UrlRule(r"/add-to-cart(?:/|$)", ("add", "to", "cart"), "block"),
     UrlRule(r"/cgi-bin/", ("cgi", "bin"), "block"),
-    UrlRule(r"/(?:[^/]+/)*feed/(?:rss|atom)2?/?$", ("feed",), "block"),
+    UrlRule(r"/feed/(?:rss|atom)2?/?$", ("feed",), "block"),
 )
 
 
@@ -96,12 +96,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = "allow
     best = fitting.groupBy("place").agg(F.max(F.struct("rank", F.struct("name", "verdict").alias("r"))).alias("_best"))
     # written, so that a url with very many pages can be spread over tasks in the join
     best = write_table(best.select(F.col("place").alias("_place"), "_best.r"), new_work_dir(spark, "url-verdicts"))
-    out = pages.withColumn(into, F.struct(host.alias("host"), path.alias("path")))
-    joined = out.join(best, F.concat(F.col(into)["host"], F.col(into)["path"]) == best["_place"], "left")
-    return joined.select(
-        *[F.col(c) for c in pages.columns if c != into],
-        F.col(into).withField("rule", F.col("r.name"))
-        .withField("verdict", F.coalesce("r.verdict", F.lit(default))).alias(into))
+    # the page stays in one column, whatever its own columns are called
+    kept = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c != into]).alias("_page")
+    judged = pages.select(kept, host.alias("_host"), path.alias("_path"))
+    joined = judged.join(best, F.concat("_host", "_path") == best["_place"], "left")
+    return joined.select("_page.*", F.struct(
+        F.col("_host").alias("host"), F.col("_path").alias("path"), F.col("r.name").alias("rule"),
+        F.coalesce("r.verdict", F.lit(default)).alias("verdict")).alias(into))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

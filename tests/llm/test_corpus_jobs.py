@@ -195,6 +195,16 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages.limit(0), url_rules.SITES).count() == 0
 
 
+def test_very_long_urls_and_columns_named_like_those_inside(spark):
+    long = "http://a.net/" + "a/" * 100_000
+    rows = [(1, long, "own", 7, 8), (2, long + "feed/rss", "own", 7, 8), (3, long + "add-to-cart", "own", 7, 8), (4, long + "no-add-to-cart", "own", 7, 8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, r string, _place int, _page int")
+    got = url_rules.judge_urls(pages, url_rules.SITES + url_rules.PAGES)
+    assert got.columns == [*pages.columns, "url_check"]
+    assert sorted((r.page_id, r.r, r._place, r._page, r.url_check.verdict) for r in got.collect()) == [
+        (1, "own", 7, 8, "allow"), (2, "own", 7, 8, "block"), (3, "own", 7, 8, "block"), (4, "own", 7, 8, "allow")]
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_language_model_equals_its_formula(docs, none, texts, spark, order):
     model = kneser_ney.fit(docs.where("doc_id % 4 != 0"), part_bytes=2000, order=order)
