@@ -18,10 +18,18 @@ from loanlens.runtime import new_work_dir, write_table
 LEAST_PROBABILITY = 0.4
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one that no column of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the word counts or lie outside the compression bands."""
-    judged = compression_rules.judged(docs, into="_quality")
-    return judged.where("_quality.kept").drop("_quality")
+    into = _unused(docs, "_quality")
+    return compression_rules.judged(docs, into=into).where(F.col(into)["kept"]).drop(into)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,13 +40,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language_id.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    seen = docs.withColumn("_language", language_id.predicted(spark, model))
-    kept = (F.col("_language.language") != language_id.UNKNOWN) & (F.col("_language.probability") >= LEAST_PROBABILITY)
-    return seen.where(kept).drop("_language")
+    into = _unused(docs, "_language")
+    seen = docs.withColumn(into, language_id.predicted(spark, model))
+    kept = (F.col(into)["language"] != language_id.UNKNOWN) & (F.col(into)["probability"] >= LEAST_PROBABILITY)
+    return seen.where(kept).drop(into)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Ids should be distinct: rows repeated under the kept id all stay.
+    """
     groups = jaccard_join.near_duplicates(docs)
     copies = groups.where("component_id != doc_id").select("doc_id").distinct()
     copies = write_table(copies, new_work_dir(spark, "near-copies"))
@@ -48,7 +60,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return decontamination.with_benchmark_hits(docs, items, into="_hits").where("_hits.n_hit = 0").drop("_hits")
+    into = _unused(docs, "_hits")
+    return decontamination.with_benchmark_hits(docs, items, into=into).where(F.col(into)["n_hit"] == 0).drop(into)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

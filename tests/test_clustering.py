@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.operators import clustering as C
+from loanlens.operators.density import density_clusters
 from loanlens.plans import clustering as P
 from loanlens.plans.profile import CLUSTERING_COLUMNS
 from loanlens.streaming import account_features as S
@@ -14,13 +15,13 @@ def _pts(spark, values):
 
 
 def test_dbscan_law(spark):
-    got = {r["id"]: (r["cluster"], r["is_core"]) for r in C.dbscan(_pts(spark, [0, 1, 2, 10, 11, 12, 50]), 1.0, 3, 1).collect()}
+    got = {r["id"]: (r["cluster"], r["is_core"]) for r in density_clusters(_pts(spark, [0, 1, 2, 10, 11, 12, 50]), 1.0, 3, 1).collect()}
     assert got[6] == (-1, False)
     assert {got[i][0] for i in (0, 1, 2)} == {1} and {got[i][0] for i in (3, 4, 5)} == {4}
 
 
 def test_dbscan_follows_a_long_chain(spark):
-    got = C.dbscan(_pts(spark, range(300)), 1.0, 3, 1).collect()
+    got = density_clusters(_pts(spark, range(300)), 1.0, 3, 1).collect()
     assert {r["cluster"] for r in got} == {1} and sum(r["is_core"] for r in got) == 298
 
 
