@@ -193,10 +193,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ship_package(docs.sparkSession)
     texts = set_links.shingled(docs, id_col, text_col)
     lists = _shared_keys(texts.docs.select("text"), percent)
-    first = lists.groupBy("list").agg(F.min("class").alias("a"))
+    first = lists.groupBy("list").agg(F.min(F.struct("class", "n")).alias("f")).select(
+        "list", F.col("f.class").alias("a"), F.col("f.n").alias("m"))
     # near copies have many lists that differ little; those with the same first class become one group
     first = write_table(first, new_work_dir(docs.sparkSession, "first-classes"))
-    return set_links.components(texts, lists.join(first, "list").select("a", "class"), percent)
+    return set_links.components(texts, lists.join(first, "list").select("a", "m", "class", "n"), percent)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # counted before the shuffle, so a key of very many texts is a few rows
     shared = keys.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("last")).where("a < last")
     shared = write_table(shared.select("key", "a"), new_work_dir(docs.sparkSession, "shared-keys"))
-    found = set_links.components(texts, keys.join(shared, "key").select("a", "class"), percent)
+    sizes = texts.classes.select("class", "n")
+    groups = keys.join(shared, "key").select("a", "class").distinct().join(sizes, "class").join(
+        sizes.select(F.col("class").alias("a"), F.col("n").alias("m")), "a")
+    found = set_links.components(texts, groups, percent)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 

@@ -193,7 +193,7 @@ def exact_joins(sets: list[np.ndarray], components: np.ndarray, sides: np.ndarra
 def _cells(member: DataFrame) -> DataFrame:
     """Deal groups out in cells of bounded size, so that components meet.
 
-    ``member`` has (group, class, component, n) and more. Classes outside a group's largest
+    ``member`` has (group, class, component, n). Classes outside a group's largest
     component form its rows (side 0), all of its classes its columns (side 1), and each block of
     rows meets each block of columns in one cell. Groups of one component are left out.
     """
@@ -211,10 +211,14 @@ def _cells(member: DataFrame) -> DataFrame:
     return rest.unionByName(every).drop("_deal", "rows", "columns", "main")
 
 
-def _in_cells(cells: DataFrame, payload: str, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """``compare`` applied to each whole cell, with (group, row, column, side, class, component, n, payload)."""
+def _in_cells(cells: DataFrame, payloads: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """``compare`` applied to each whole cell, with (group, row, column, side, class, component, n, payload).
+
+    ``payloads`` has (class, payload).
+    """
     names = ["group", "row", "column"]
-    dealt = cells.select(*names, "side", "class", "component", "n", payload).repartition(*names).sortWithinPartitions(*names)
+    whole = cells.join(payloads, "class").select(*names, "side", "class", "component", "n", payloads.columns[1])
+    dealt = whole.repartition(*names).sortWithinPartitions(*names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -245,8 +249,8 @@ def _joins_across(member: DataFrame, classes: DataFrame, docs: DataFrame, percen
         i, j = likely_pairs(n, cell.column(7).to_pylist(), component, side, percent)
         return cell.select(["group", "class", "component", "n"]).take(pa.array(np.unique(np.concatenate([i, j]))))
 
-    marked = member.join(classes.select("class", "marks"), "class")
-    near = _in_cells(_cells(marked), "marks", possible, "group long, class long, component long, n long").distinct()
+    marks = classes.select("class", "marks")
+    near = _in_cells(_cells(member), marks, possible, "group long, class long, component long, n long").distinct()
     near = write_table(near, new_work_dir(spark, "unruled-classes"))
     texts = _texts(near.select("class").distinct(), classes, docs)
 
@@ -256,7 +260,10 @@ def _joins_across(member: DataFrame, classes: DataFrame, docs: DataFrame, percen
         pairs = np.array([(name[i], name[j]) for i, j in found], np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    found = _in_cells(_cells(near.join(texts, "class")), "text", join, "a long, b long")
+    # groups that are left with the same classes would only repeat each other's comparisons
+    alike = near.groupBy("group").agg(F.bit_xor(F.xxhash64("class")).alias("x"), F.count(F.lit(1)).alias("size"))
+    once = alike.groupBy("x", "size").agg(F.min("group").alias("group")).select("group")
+    found = _in_cells(_cells(near.join(once, "group", "left_semi")), texts, join, "a long, b long")
     return write_table(found, new_work_dir(spark, "joins-across"))
 
 
@@ -293,15 +300,13 @@ def shingled(docs: DataFrame, id_col: str, text_col: str, extra: Callable[[np.nd
 def components(texts: ShingledTexts, groups: DataFrame, percent: int) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
-    ``groups`` has (a, class): classes that may link stand under one ``a``, the first of them,
-    which is a member of its own group. A component is named by its smallest document id. Texts
+    ``groups`` has (a, m, class, n): classes that may link stand under one ``a``, the first of them,
+    which is a member of its own group; ``m`` and ``n`` are their numbers of shingles. A component is named by its smallest document id. Texts
     without shingles are their own components.
     """
     docs, sets, classes = texts.docs, texts.sets, texts.classes
     spark = docs.sparkSession
-    sizes = classes.select("class", "n")
-    groups = write_table(groups.distinct().join(sizes, "class").join(
-        sizes.select(F.col("class").alias("a"), F.col("n").alias("m")), "a"), new_work_dir(spark, "groups"))
+    groups = write_table(groups.distinct(), new_work_dir(spark, "groups"))
     near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     tried = groups.where((F.col("class") != F.col("a")) & near).select("a", F.col("class").alias("b"))
     links = _linked(_likely(tried, classes, percent), classes, docs, percent)
