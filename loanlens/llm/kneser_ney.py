@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,8 @@ from loanlens.runtime import new_work_dir, write_table
 #: Training text for each range of keys, which bounds what one task merges.
 PART_BYTES = 48_000_000
 _HELD = 6_000_000
+#: Stands for all counts from here on in arrays of one byte a count.
+_LARGE = 255
 _END = np.uint64(0xFFFFFFFFFFFFFFFF)
 _BLOBS = "part int, keys binary, counts binary"
 #: What a range of pairs or triples tells the order ``below`` it, and in its first row about itself.
@@ -131,18 +133,28 @@ class Model:
         return out
 
     def of_words(self, name: str, numbers: np.ndarray) -> np.ndarray:
-        """Entries of a per-word array for word numbers in order; 0 for unknown words."""
-        return self._entries(name, numbers, self.first_word, np.int64)
+        """Counts kept for each word, for word numbers in order; 0 for unknown words."""
+        return self._entries(partial(self.counts, name), numbers, self.first_word, np.int64)
 
     def last_words(self, pairs: np.ndarray) -> np.ndarray:
         """Number of the second word of each pair; the pairs' numbers must be in order."""
-        return self._entries("pairs", pairs, self.first_pair, np.uint64) & _WORD
+        return self._entries(lambda k, at: self.array("pairs", k)[at], pairs, self.first_pair, np.uint64) & _WORD
+
+    def counts(self, name: str, part: int, at: np.ndarray) -> np.ndarray:
+        """The counts at these places of what :func:`_put_small` stored for a range."""
+        out = self.array(name, part)[at].astype(np.int64)
+        large = np.flatnonzero(out == _LARGE)
+        if len(large):
+            places, values = self.array(f"{name}_large", part)
+            out[large] = values[np.searchsorted(places, at[large])]
+        return out
 
-    def _entries(self, name: str, numbers: np.ndarray, first: tuple[int, ...], kind: type) -> np.ndarray:
+    @staticmethod
+    def _entries(read: Callable, numbers: np.ndarray, first: tuple[int, ...], kind: type) -> np.ndarray:
         out = np.zeros(len(numbers), kind)
         cut = np.searchsorted(numbers, first)
         for k in np.flatnonzero(np.diff(cut)):
-            out[cut[k] : cut[k + 1]] = self.array(name, k)[numbers[cut[k] : cut[k + 1]] - first[k]]
+            out[cut[k] : cut[k + 1]] = read(k, numbers[cut[k] : cut[k + 1]] - first[k])
         return out
 
     def contexts(self, name: str) -> np.ndarray:
@@ -167,18 +179,21 @@ def _context(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(32)).astype(np.int64)
 
 
-def _small(counts: np.ndarray) -> np.ndarray:
-    """The counts in the smallest type that holds them."""
-    return counts.astype(np.min_scalar_type(int(counts.max()))) if len(counts) else counts
+def _put_small(folder: str, name: str, part: int, counts: np.ndarray) -> None:
+    """Store one range's counts in a byte each; places and values of the few large ones lie apart."""
+    large = np.flatnonzero(counts >= _LARGE)
+    put_array(f"{folder}/{name}-{part:06d}.npy", np.minimum(counts, _LARGE).astype(np.uint8))
+    if len(large):
+        put_array(f"{folder}/{name}_large-{part:06d}.npy", np.stack([large, counts[large]]))
 
 
 def _put_counts(model: Model, name: str, part: int, keys: np.ndarray, counts: np.ndarray) -> None:
     """Store one range's counts, and for each context their sum and how many are one, two, and more."""
     first, end = model.contexts(name)[part : part + 2]
-    put_array(f"{model.folder}/{name}_counts-{part:06d}.npy", _small(counts))
+    _put_small(model.folder, f"{name}_counts", part, counts)
     for what, values in (("after", counts), ("once", counts == 1), ("twice", counts == 2), ("more", counts > 2)):
         sums = np.bincount(_context(keys) - first, values, minlength=end - first).astype(np.int64)
-        put_array(f"{model.folder}/{name}_{what}-{part:06d}.npy", _small(sums))
+        _put_small(model.folder, f"{name}_{what}", part, sums)
 
 
 def _sent(own: int, entries: int, few: np.ndarray, *lower: tuple[str, np.ndarray, np.ndarray, np.ndarray]) -> pa.Table:
@@ -231,7 +246,7 @@ def fit(docs: DataFrame, text_col: str = "text", part_bytes: int = PART_BYTES, o
 
     def store_words(part: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         put_array(f"{folder}/words-{part:06d}.npy", keys)
-        put_array(f"{folder}/counts-{part:06d}.npy", counts)
+        _put_small(folder, "counts", part, counts)
         return row(part, len(keys), int(counts.sum()), _few(counts))
 
     words = _counted(rows, lambda t: text_tokens(t)[0], lambda k: _word_part(k, parts), store_words, stats).collect()
@@ -295,7 +310,7 @@ def fit(docs: DataFrame, text_col: str = "text", part_bytes: int = PART_BYTES, o
     def store_places(part: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         dense = np.zeros(int(entries[part]), np.int64)
         dense[keys.astype(np.int64) - int(first[part])] = counts
-        put_array(f"{folder}/places-{part:06d}.npy", dense)
+        _put_small(folder, "places", part, dense)
         return row(part, len(keys), int(counts.sum()), np.append(_few(counts), np.count_nonzero(counts > 2)))
 
     places = _merged(followed.where("below = 'words'").select("part", "keys", "counts"), store_places, stats).collect()
@@ -366,9 +381,9 @@ def _refined(model: Model, name: str, keys: np.ndarray, lower: np.ndarray, disco
     keys, p = keys[order], lower[order]
     for k, at, where, known in model.found(name, keys):
         own = _context(keys[at]) - model.contexts(name)[k]
-        seen = np.where(known, model.array(f"{name}_counts", k)[where], 0)
-        after = model.array(f"{name}_after", k)[own]
-        back = sum(d * model.array(f"{name}_{what}", k)[own].astype(float) for d, what in zip(discounts, ("once", "twice", "more")))
+        seen = np.where(known, model.counts(f"{name}_counts", k, where), 0)
+        after = model.counts(f"{name}_after", k, own)
+        back = sum(d * model.counts(f"{name}_{what}", k, own) for d, what in zip(discounts, ("once", "twice", "more")))
         p[at] = np.where(after > 0, (seen - _taken(discounts, seen) + back * p[at]) / np.maximum(after, 1), p[at])
     out = np.empty(len(p))
     out[order] = p

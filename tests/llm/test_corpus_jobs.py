@@ -207,6 +207,10 @@ def test_very_long_urls_and_columns_named_like_those_inside(spark):
 
 @pytest.mark.parametrize("order", [2, 3])
 def test_language_model_equals_its_formula(docs, none, texts, spark, order):
+    # made up so that a word, a pair, a triple and the words after a context are counted over 255 times
+    often = "so it goes " * 300 + " ".join(f"the w{i} the end" for i in range(300))
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame([(100_001, often)], "doc_id long, text string"))
+    texts = {**texts, 100_001: often}
     model = kneser_ney.fit(docs.where("doc_id % 4 != 0"), part_bytes=2000, order=order)
     tokens = {k: SPACED.findall((t or "").translate(LOWER)) + ["\n"] for k, t in texts.items()}
     pairs = Counter(p for k, x in tokens.items() if k % 4 for p in zip(["\r"] + x, x))
