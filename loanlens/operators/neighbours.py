@@ -132,28 +132,3 @@ def knn_vote(neighbours: DataFrame, labels: DataFrame, k: int, id_col: str, labe
         F.when(F.col("_pos") * 2 > F.col("_n"), F.lit(positive)).otherwise(F.lit(negative)).cast("int").alias("predicted"),
         (F.col("_pos") / F.col("_n")).cast("double").alias("score"),
     )
-
-
-def approx_knn(query: DataFrame, reference: DataFrame, k: int, id_col: str = "id", vec_col: str = "features",
-               bucket_length: float = 2.0, tables: int = 8, seed: int = 42) -> DataFrame:
-    """Approximate ``k`` nearest neighbours: random-projection LSH proposes candidates
-    (pairs sharing a bucket in any hash table), candidates are ranked by their exact
-    distance, and any query left with fewer than ``k`` candidates is answered by the
-    exact blocked search instead. Returns (query_id, neighbour_id, distance, rank).
-    """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector
-
-    q = query.select(F.col(id_col).cast("long").alias("qid"), array_to_vector(vec_col).alias("v"))
-    r = reference.select(F.col(id_col).cast("long").alias("rid"), array_to_vector(vec_col).alias("v"))
-    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
-                                      numHashTables=tables, seed=seed).fit(r)
-    pairs = lsh.approxSimilarityJoin(q, r, float("inf"), distCol="distance").select(
-        F.col("datasetA.qid").alias("query_id"), F.col("datasetB.rid").alias("neighbour_id"), "distance"
-    )
-    w = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
-    top = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    enough = top.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= k).select("query_id")
-    short = query.join(enough.withColumnRenamed("query_id", id_col), id_col, "left_anti")
-    exact = knn(short, reference, k, id_col=id_col, vec_col=vec_col)
-    return top.join(enough, "query_id", "left_semi").unionByName(exact.select("query_id", "neighbour_id", "distance", "rank"))

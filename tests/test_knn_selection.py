@@ -103,7 +103,7 @@ def test_forward_selection_rows(spark, sf001):
 
 
 def test_approx_knn_agrees_with_exact(spark, sf001):
-    from loanlens.operators.neighbours import approx_knn
+    from loanlens.operators.cell_index import approx_knn
 
     tables = BankTables(spark, sf001)
     train, hold, _ = N.scaled_parts(spark, tables)
