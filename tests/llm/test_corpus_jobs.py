@@ -174,15 +174,51 @@ def test_marks_in_blocks_pass_the_same_pairs_as_one_by_one():
 
 
 def test_shards_are_even_and_keep_equal_texts_together(docs, none):
-    placed = sharding.balanced_shards(docs.select("doc_id", F.xxhash64("text").alias("same")), ["same"], shards=7).collect()
-    by = defaultdict(list)
+    same = docs.select("*", F.xxhash64("text").alias("same"), F.lit("own").alias("row"))
+    out = sharding.balanced_shards(same, ["same"], shards=7)
+    assert out.columns == [*[c for c in same.columns if c != "shard"], "shard", "slot"]
+    placed = out.collect()
+    by, copies = defaultdict(list), defaultdict(set)
     for r in placed:
         by[r.shard].append(r.slot)
+        copies[r.text].add(r.shard)
     assert len(placed) == docs.count() and max(map(len, by.values())) - min(map(len, by.values())) <= 1
-    assert all(sorted(s) == list(range(len(s))) for s in by.values())
+    assert all(sorted(s) == list(range(len(s))) for s in by.values()) and {(r._n, r.hits, r.row) for r in placed} == {(1, 3, "own")}
+    # a shard's edge may fall into one group
+    assert sum(len(s) - 1 for s in copies.values()) <= 6
+    kept = sharding.balanced_shards(same, ["same"], shards=7, shard_col="part", slot_col="place")
+    assert {r.shard for r in kept.collect()} == {2}
     assert sharding.balanced_shards(none.select("doc_id", "text"), ["text"]).count() == 0
 
 
+def test_rounds_of_label_propagation_cut_fewer_links(spark):
+    """Each document has two kinds of links, which no single order of the documents can serve."""
+    draw = random.Random(5)
+    rows = []
+    for k in range(3000):
+        group = draw.randrange(300)
+        rows.append((k, group if draw.random() < 0.5 else 1000 + k, group if draw.random() < 0.8 else None))
+    docs = spark.createDataFrame(rows, "doc_id long, copy long, passage long")
+
+    def cut(rounds):
+        spread = defaultdict(set)
+        for r in sharding.balanced_shards(docs, ["copy", "passage"], shards=8, rounds=rounds).collect():
+            spread["copy", r.copy].add(r.shard)
+            spread["passage", r.passage].add(r.shard)
+        return sum(len(s) - 1 for (_, value), s in spread.items() if value is not None)
+
+    assert cut(3) < 0.5 * cut(0)
+
+
+def test_lines_that_documents_share(spark):
+    a, b, c = ("a" * 120, "b" * 120, "c" * 120)
+    rows = [(1, f"{a}\nx\n{b}"), (2, f"{b}\n{b}"), (3, f"x\n{a}"), (4, f"x\n{c}\n{c}"), (5, None), (6, ""), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.id: (r.low, r.high) for r in sharding.shared_lines(docs).collect()}
+    assert got.keys() == {1, 2, 3} and set(got[1]) == {got[2][0], got[3][0]} and got[2][0] == got[2][1] != got[3][0]
+    assert sharding.shared_lines(docs.limit(0)).count() == 0
+
+
 def test_url_rules(spark):
     urls = [None, "", "x", "http://Example.ORG/es/1", "http://a.example.org/en/12?q=1", "https://notexample.org/es/",
             "http://example.org", "ftp://shop.com/de/a#b", "http://b.com/x/feed/rss", "http://b.com/de/", "http://b.com/de/"]
