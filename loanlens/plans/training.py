@@ -182,14 +182,15 @@ def rebalanced(spark: SparkSession, tables: BankTables) -> DataFrame:
     return tables.memo("rebalanced", build)
 
 
-def rebalance_frame(spark: SparkSession, train: DataFrame, name: str = "rebalanced") -> DataFrame:
+def rebalance_frame(spark: SparkSession, train: DataFrame, name: str = "rebalanced",
+                    cols: list[str] = FEATURES) -> DataFrame:
     """SMOTE then undersampling of any set of labelled feature rows, written once.
 
-    Returns (row_id, status, features) with the 18 features as an array.
+    Returns (row_id, status, features) with ``cols`` as an array.
     """
-    syn = write_table(smote(train, "loan_id", "status", FEATURES), new_work_dir(spark, name + "_smote"))
+    syn = write_table(smote(train, "loan_id", "status", cols), new_work_dir(spark, name + "_smote"))
     rows = train.select(
-        F.col("loan_id").alias("row_id"), "status", feature_array(FEATURES).alias("features")
+        F.col("loan_id").alias("row_id"), "status", feature_array(cols).alias("features")
     ).unionByName(syn.select(F.col("syn_id").alias("row_id"), F.lit(-1).cast("int").alias("status"), "features"))
     kept = undersample_to_ratio(rows.select("row_id", "status"), "row_id", "status", UNDERSAMPLE_RATIO, SEED)
     return write_table(rows.join(kept, "row_id", "left_semi"), new_work_dir(spark, name))
