@@ -21,7 +21,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.packing import binary_column, row_slices
@@ -195,6 +195,15 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     return write_table(written, new_work_dir(docs.sparkSession, "token-shards"))
 
 
+def _integer(content: Column) -> Column:
+    """Value of eight bytes that hold a little-endian integer.
+
+    Their hexadecimal digits are put in order, as ``reverse`` would keep bytes together that look like one character.
+    """
+    digits = F.hex(content)
+    return F.conv(F.concat(*[F.substring(digits, at, 2) for at in range(15, 0, -2)]), 16, 10).cast("long")
+
+
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids) of every document in the shard files of ``folder``.
 
@@ -217,8 +226,7 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*.wmx").load(folder).select("content")
     docs = files.mapInArrow(read, "part long, doc_id long, at long, n_tokens long, ids binary")
     totals = files.select(
-        *[F.conv(F.hex(F.reverse(F.substring("content", at, 8))), 16, 10).cast("long").alias(name)
-          for name, at in (("n", 13), ("part", 29))])
+        *[_integer(F.substring("content", at, 8)).alias(name) for name, at in (("n", 13), ("part", 29))])
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # one row for each written partition, so the ordered sum is small at any size
     bases = (totals.groupBy("part").agg(F.sum("n").alias("n"))

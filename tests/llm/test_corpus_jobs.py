@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -376,6 +377,17 @@ def test_token_files_round_trip(spark, docs, none, texts, tmp_path):
     assert wavelet.write_token_shards(none, f"file://{tmp_path}/b", path).count() == 0
 
 
+def test_token_shards_start_where_the_ones_before_end(spark, tmp_path):
+    # sizes and partition numbers whose bytes look like the first of a longer UTF-8 character
+    sizes = {0: 194, 1: 225, 195: 51_394, 240: 3}
+    for part, n in sizes.items():
+        ids = np.arange(n) % 7
+        shard = wavelet.Shard(part, 0, pa.array([part]), np.array([n]), wavelet.WaveletMatrix.of(ids, 3))
+        (tmp_path / f"part-{part:06d}-000000.wmx").write_bytes(shard.to_bytes())
+    got = wavelet.read_token_shards(spark, f"file://{tmp_path}").orderBy("doc_id").select("doc_id", "start", "n_tokens").collect()
+    assert [tuple(r) for r in got] == [(0, 0, 194), (1, 194, 225), (195, 419, 51_394), (240, 51_813, 3)]
+
+
 def test_wavelet_matrix_answers_from_its_planes():
     ids = np.random.default_rng(2).integers(0, 9, 1000)
     matrix = wavelet.WaveletMatrix.of(ids, 4)
