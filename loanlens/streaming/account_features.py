@@ -6,11 +6,12 @@ batch only touches the accounts it names, and the features follow from the
 statistics. A transaction id counts once however often it is delivered.
 
 * :func:`stream_account_features` reads a transaction folder as a Structured
-  Streaming source. Streaming de-duplication on ``trans_id`` (no watermark, so late
-  rows are never dropped) feeds a stateful aggregation per account; every
-  micro-batch upserts the changed accounts into an upsert log keyed by batch id. A
-  replayed batch rewrites its own folder with the same rows, so a restart from the
-  checkpoint neither loses nor double counts rows.
+  Streaming source. Each micro-batch drops the transactions that the batches before it
+  have counted, however late a copy comes, and upserts the changed accounts into an
+  upsert log keyed by batch id. What was counted lies in files, not in the workers'
+  memory. A replayed batch looks only at the batches before it and rewrites its own
+  folders with the same rows, so a restart from the checkpoint neither loses nor double
+  counts rows.
 * :func:`merge_delivery` folds a batch delivery into a stored table by upsert,
   skipping transaction ids already applied, so merging the same delivery twice
   changes nothing.
@@ -41,6 +42,15 @@ def _stats(df: DataFrame) -> list:
     ]
 
 
+def _added(stats: DataFrame) -> DataFrame:
+    """One row for each account from the statistics of several parts of its transactions."""
+    return stats.groupBy("account_id").agg(
+        F.sum("sum_amount").alias("sum_amount"), F.sum("n_amount").alias("n_amount"),
+        F.min("min_balance").alias("min_balance"), F.sum("sum_balance").alias("sum_balance"),
+        F.sum("n_balance").alias("n_balance"), F.sum("n").alias("n"), F.sum("n_credit").alias("n_credit"),
+    )
+
+
 def features_from_stats(stats: DataFrame) -> DataFrame:
     return stats.select(
         "account_id",
@@ -55,28 +65,38 @@ def features_from_stats(stats: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ streaming
 
 def stream_account_features(spark: SparkSession, source_dir: str, state_dir: str,
-                            file_glob: str = "*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
+                            file_glob: str = "*.parquet", max_files_per_trigger: int = 1000) -> DataFrame:
     """Run the stream over every file of ``source_dir`` matching ``file_glob`` (in
     arrival order) and return the current feature table. ``state_dir`` holds the
-    checkpoint and the upsert log and must persist across restarts."""
-    schema = table_schema("trans_train")
+    checkpoint, the counted transactions and the upsert log and must persist across
+    restarts. Each batch reads the ids counted before, so few large batches do less work."""
     rows = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+        spark.readStream.schema(table_schema("trans_train")).option("maxFilesPerTrigger", max_files_per_trigger)
         .option("pathGlobFilter", file_glob)
         .parquet(source_dir)
         .select("trans_id", "account_id", "type", "amount", "balance")
-        .dropDuplicates(["trans_id"])
     )
-    stats = rows.groupBy("account_id").agg(*_stats(rows))
-    log_dir = f"{state_dir}/upserts"
+    log_dir, counted_dir = f"{state_dir}/upserts", f"{state_dir}/counted"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        session = batch.sparkSession
+        new = batch.dropDuplicates(["trans_id"])
+        if batch_id:
+            counted = session.read.parquet(counted_dir).where(F.col("batch") < batch_id).select(F.col("trans_id").alias("_counted"))
+            new = new.join(counted, new["trans_id"].eqNullSafe(counted["_counted"]), "left_anti")
+        new = write_table(new, f"{counted_dir}/batch={batch_id:09d}")
+        stats = new.groupBy("account_id").agg(*_stats(new))
+        if batch_id:
+            before = _latest_stats(session.read.parquet(log_dir).where(F.col("batch") < batch_id))
+            changed = stats.select(F.col("account_id").alias("_changed"))
+            before = before.join(changed, before["account_id"].eqNullSafe(changed["_changed"]), "left_semi")
+            stats = _added(before.unionByName(stats))
+        stats.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             f"{log_dir}/batch={batch_id:09d}"
         )
 
     query = (
-        stats.writeStream.outputMode("update")
+        rows.writeStream
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .foreachBatch(upsert)
         .trigger(availableNow=True)
@@ -86,20 +106,22 @@ def stream_account_features(spark: SparkSession, source_dir: str, state_dir: str
     return current_table(spark, log_dir)
 
 
+def _latest_stats(log: DataFrame) -> DataFrame:
+    """Statistics of each account as its last batch left them."""
+    names = [c for c in log.columns if c not in ("account_id", "batch", "batch_id")]
+    return log.groupBy("account_id").agg(F.max_by(F.struct(*names), F.col("batch_id")).alias("s")).select("account_id", "s.*")
+
+
 def current_table(spark: SparkSession, log_dir: str) -> DataFrame:
     """The latest upserted statistics per account, as features."""
-    log = spark.read.parquet(log_dir)
-    latest = log.groupBy("account_id").agg(
-        F.max_by(F.struct(*[c for c in log.columns if c not in ("account_id", "batch")]), F.col("batch_id")).alias("s")
-    ).select("account_id", "s.*")
-    return features_from_stats(latest)
+    return features_from_stats(_latest_stats(spark.read.parquet(log_dir)))
 
 
 def stream_account_transaction_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep per-account features of the training transactions current as they stream in."""
     folder = data_dir.rstrip("/")
     table = f"{folder}/trans_train.parquet"
-    state = stable_work_dir(spark, f"stream-account-features-{hashlib.md5(table.encode()).hexdigest()[:16]}")
+    state = stable_work_dir(spark, f"account-stream-{hashlib.md5(table.encode()).hexdigest()[:16]}")
     path = spark._jvm.org.apache.hadoop.fs.Path(table)
     if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
         return stream_account_features(spark, table, state)
@@ -139,11 +161,7 @@ def merge_delivery(spark: SparkSession, folder: str, delivery: DataFrame) -> int
     delta = new.groupBy("account_id").agg(*_stats(new))
     touched = delta.select("account_id")
     old = stats.join(touched, "account_id", "left_semi")
-    combined = old.unionByName(delta).groupBy("account_id").agg(
-        F.sum("sum_amount").alias("sum_amount"), F.sum("n_amount").alias("n_amount"),
-        F.min("min_balance").alias("min_balance"), F.sum("sum_balance").alias("sum_balance"),
-        F.sum("n_balance").alias("n_balance"), F.sum("n").alias("n"), F.sum("n_credit").alias("n_credit"),
-    )
+    combined = _added(old.unionByName(delta))
     untouched = stats.join(touched, "account_id", "left_anti")
     nxt = v + 1
     untouched.unionByName(combined).write.mode("overwrite").parquet(f"{folder}/stats/v={nxt}")

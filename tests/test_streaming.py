@@ -52,3 +52,16 @@ def test_stream_reads_a_table_of_part_files(spark, sf0001):
     got = _rows(stream_account_transaction_features_job(spark, base))
     want = _rows(account_transaction_features(trans))
     assert {k: r["trans_count"] for k, r in got.items()} == {k: r["trans_count"] for k, r in want.items()}
+
+
+def test_counted_transactions_lie_in_files(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, state = os.path.join(base, "landing"), os.path.join(base, "state")
+    schema = "trans_id long, account_id long, type string, amount double, balance double"
+    first, second = [(1, 7, "credit", 10.0, 5.0), (2, 7, "withdrawal", 2.0, None)], [(3, 7, "credit", 6.0, 4.0), (4, 8, "credit", 1.0, 1.0)]
+    for rows in (first, second, first + second):  # the last delivery repeats the others
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+    got = _rows(stream_account_features(spark, source, state, max_files_per_trigger=1))
+    assert tuple(got[7]) == (7, 6.0, 4.0, 4.5, 3, 2 / 3) and tuple(got[8]) == (8, 1.0, 1.0, 1.0, 1, 1.0)
+    assert len([f for f in os.listdir(f"{state}/upserts") if f.startswith("batch=")]) == 3
+    assert not os.path.exists(f"{state}/checkpoint/state")  # the workers keep nothing in memory
