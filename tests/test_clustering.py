@@ -44,6 +44,13 @@ def test_radius_pairs_match_brute_force(spark):
     assert got == want
 
 
+def test_radius_pairs_of_one_cell_are_spread(spark):
+    pts = spark.range(400).select("id", F.array(F.lit(0.1) + F.col("id") / 1000).alias("vec"))
+    pairs = C.radius_pairs(pts, 1.0, 1, block_rows=20)
+    parts = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 400 * 399 and max(parts) < 0.6 * sum(parts)
+
+
 def test_within_group_pairs_split_blocks(spark):
     rng = np.random.default_rng(2)
     rows = [(i, int(i % 3 == 0), rng.normal(size=2).tolist()) for i in range(90)]
