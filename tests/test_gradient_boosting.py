@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 
 from loanlens.operators.models import gradient_boosting, ml_frame, scored
 
@@ -20,3 +21,16 @@ def test_boosted_trees_are_the_same_if_large_nodes_are_split_by_all_partitions(s
     assert len(spread.trees) > len(together.trees) == 3
     expected = {r.id: r.score for r in scored(together, df).collect()}
     assert {r.id: r.score for r in scored(spread, df).collect()} == pytest.approx(expected)
+
+
+def test_a_round_of_many_rows_takes_few_jobs(spark):
+    rows = spark.range(30_000).selectExpr("id", "cast(id % 2 as double) label", "array(cast(id % 1009 as double), cast(id % 7 as double)) features")
+    vectors = rows.select("label", array_to_vector("features").alias("vec"))
+    for name, fit in (("plain", lambda n: gradient_boosting(max_depth=4, trees=n).fit(vectors)),):
+        jobs = []
+        for rounds in (1, 5):
+            spark.sparkContext.setJobGroup(f"{name} {rounds}", "boosting")
+            fit(rounds)
+            jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{name} {rounds}")))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert jobs[1] - jobs[0] <= 4 * 3, name
