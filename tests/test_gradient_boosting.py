@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 
+from loanlens.operators.boosting import fit_boosted_trees
 from loanlens.operators.models import gradient_boosting, ml_frame, scored
 
 
@@ -26,7 +27,8 @@ def test_boosted_trees_are_the_same_if_large_nodes_are_split_by_all_partitions(s
 def test_a_round_of_many_rows_takes_few_jobs(spark):
     rows = spark.range(30_000).selectExpr("id", "cast(id % 2 as double) label", "array(cast(id % 1009 as double), cast(id % 7 as double)) features")
     vectors = rows.select("label", array_to_vector("features").alias("vec"))
-    for name, fit in (("plain", lambda n: gradient_boosting(max_depth=4, trees=n).fit(vectors)),):
+    for name, fit in (("plain", lambda n: gradient_boosting(max_depth=4, trees=n).fit(vectors)),
+                      ("regularised", lambda n: fit_boosted_trees(rows, rounds=n, max_depth=4))):
         jobs = []
         for rounds in (1, 5):
             spark.sparkContext.setJobGroup(f"{name} {rounds}", "boosting")
@@ -34,3 +36,12 @@ def test_a_round_of_many_rows_takes_few_jobs(spark):
             jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{name} {rounds}")))
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
         assert jobs[1] - jobs[0] <= 4 * 3, name
+
+
+def test_regularised_trees_are_the_same_if_large_nodes_are_split_by_all_partitions(spark):
+    x = np.random.default_rng(4).normal(size=(300, 2))
+    rows = spark.createDataFrame([(v.tolist(), float(v[0] * v[1] > 0)) for v in x], "features array<double>, label double")
+    together, spread = (fit_boosted_trees(rows, rounds=3, max_depth=4, rows_together=n) for n in (1000, 60))
+    assert [t.splits for t in spread.trees] == [t.splits for t in together.trees]
+    for a, b in zip(spread.trees, together.trees):
+        assert a.leaves == pytest.approx(b.leaves)
