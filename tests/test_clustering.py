@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import clustering as C
 from loanlens.operators.density import density_clusters
+from loanlens.operators.neighbours import knn
 from loanlens.plans import clustering as P
 from loanlens.plans.profile import CLUSTERING_COLUMNS
 from loanlens.streaming import account_features as S
@@ -70,6 +71,27 @@ def test_pair_sums_match_numpy(spark):
         assert got[i] == pytest.approx(sum(np.linalg.norm(x[i] - x[j]) for j in same))
 
 
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keeps Spark from bringing the partitions of small tables together."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_blocks_meet_however_their_rows_are_spread(spark, fixed_partitions):
+    x = np.random.default_rng(8).normal(size=(300, 3))
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vec array<double>")
+    apart = np.sqrt(((x[:, None] - x) ** 2).sum(-1))
+    sums = {r["id"]: r["value"] for r in C.pair_reduce(points.withColumn("grp", F.lit(7)), block_rows=40).collect()}
+    assert [sums[i] for i in range(300)] == pytest.approx(apart.sum(1))
+    near = C.divergence_pairs(points, "squared_euclidean", 0.5, block_rows=40).count()
+    assert near == (apart**2 <= 0.5).sum() - 300
+    found = {r["query_id"]: r["neighbour_id"] for r in knn(points, points, 1, id_col="id", vec_col="vec", exclude_self=True, block_rows=40).collect()}
+    np.fill_diagonal(apart, np.inf)
+    assert [found[i] for i in range(300)] == apart.argmin(1).tolist()
+
+
 def test_kmedoids_laws(spark):
     rng = np.random.default_rng(5)
     x = np.concatenate([rng.normal(0, 1, size=(30, 2)), rng.normal(8, 1, size=(30, 2))])
